@@ -54,3 +54,34 @@ def audit_counts(spark: SparkSession, catalog: DataFrame, lines: DataFrame, mani
     return spark.createDataFrame([(n, int(e), int(a)) for n, e, a in rows], schema) \
         .withColumn("ok", F.col("expected") == F.col("actual"))
 
+
+
+def audit_conversion(before: DataFrame, after: DataFrame, conversion: str) -> DataFrame:
+    """Equal and unequal pixel positions per image between ``before`` and its round trip ``after``.
+
+    Images are compared by digest first (size plus two independent hashes of
+    the pixel array), so only images whose digests differ have their pixels
+    paired by a join; a lossless conversion never moves pixels across the
+    network. ``missing`` is true when the image is absent after the trip.
+    """
+    def digest(df):
+        return df.select("image_prefix", F.size("pixels").alias("n"), F.xxhash64("pixels").alias("h1"),
+                         F.hash("pixels").alias("h2"))
+    b, a = digest(before), digest(after).withColumnRenamed("n", "an").withColumnRenamed("h1", "a1") \
+        .withColumnRenamed("h2", "a2").dropDuplicates(["image_prefix"])
+    j = b.join(a, "image_prefix", "left")
+    same = (F.col("n") == F.col("an")) & (F.col("h1") == F.col("a1")) & (F.col("h2") == F.col("a2"))
+    missing = F.col("an").isNull()
+    quick = j.where(missing | same).select(
+        "image_prefix", F.when(missing, 0).otherwise(F.col("n")).cast("bigint").alias("equal"),
+        F.lit(0).cast("bigint").alias("unequal"), missing.alias("missing"))
+    differ = j.where(~missing & ~same).select("image_prefix")
+    pb = before.join(differ, "image_prefix", "left_semi").select("image_prefix", F.col("pixels").alias("pb"))
+    pa_ = after.join(differ, "image_prefix", "left_semi").dropDuplicates(["image_prefix"]) \
+        .select("image_prefix", F.col("pixels").alias("pa"))
+    pairs = pb.join(pa_, "image_prefix")
+    eq = F.size(F.filter(F.zip_with("pb", "pa", lambda x, y: F.coalesce(x == y, F.lit(False))), lambda t: t))
+    slow = pairs.select("image_prefix", eq.cast("bigint").alias("equal"),
+                        (F.size("pb") - eq).cast("bigint").alias("unequal"), F.lit(False).alias("missing"))
+    return quick.unionByName(slow).select("image_prefix", F.lit(conversion).alias("conversion"), "equal", "unequal",
+                                          "missing")

@@ -44,7 +44,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def _filesystem(root: str):
+    """(pyarrow filesystem, path inside it) for a local path, a 'file:' URI or a store URI."""
     from pyarrow import fs as pafs
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = "/" + root[len("file:"):].lstrip("/")
     uri = root if "://" in root else "file://" + os.path.abspath(root)
     return pafs.FileSystem.from_uri(uri)
 
