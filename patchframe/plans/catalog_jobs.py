@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patchframe.functions.keys import is_junk, key_from_metadata_name, key_from_uri, parent_dir
 from patchframe.operators.catalog import build_catalog, check_flag_totals, label_hash_catalog
+from patchframe.plans.stages import materialized
 from patchframe.session import work_path
 from patchframe.sources.flags import read_flag_lists
 from patchframe.sources.metadata import parse_patch_metadata
@@ -20,9 +21,10 @@ from patchframe.sources.tables import read_table
 
 
 def catalog_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The catalog as a lazy plan over the raw tables (nothing written)."""
-    return build_catalog(read_table(spark, source_dir, "patch_metadata"),
-                         read_table(spark, source_dir, "patch_flags")).catalog
+    """The catalog, materialized once per version of the metadata files and key lists."""
+    return materialized(spark, source_dir, "catalog", ["patch_metadata", "patch_flags"],
+                        lambda: build_catalog(read_table(spark, source_dir, "patch_metadata"),
+                                              read_table(spark, source_dir, "patch_flags")).catalog)
 
 
 def build_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from patchframe.functions.keys import key_from_uri
 from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
+from patchframe.plans.stages import materialized, source_signature
 from patchframe.session import work_path
 from patchframe.sources.rasters import decode_band_rasters, stack_images_with_reasons, stack_patch_images
 from patchframe.sources.tables import read_table
@@ -18,8 +19,9 @@ SMALL_MANIFEST = "cloud_dataset_small.csv"
 
 
 def images_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stacked image table as a lazy plan over the raw band files."""
-    return stack_patch_images(read_table(spark, source_dir, "band_files"))
+    """The stacked image table, materialized once per version of the raw band files."""
+    return materialized(spark, source_dir, "images", ["band_files"],
+                        lambda: stack_patch_images(read_table(spark, source_dir, "band_files")))
 
 
 def stack_patch_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +147,8 @@ def training_band_stats_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_band_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-set band statistics, stored once and reused by later runs."""
-    out = work_path(spark, source_dir, "training_band_stats")
+    sig = source_signature(spark, source_dir, ["band_files", "manifest_rows"])
+    out = work_path(spark, source_dir, f"training_band_stats/{sig}")
     if not committed(spark, out):
         write_parquet(training_band_stats_of(spark, source_dir), out)
     return spark.read.parquet(out)

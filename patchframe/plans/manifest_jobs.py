@@ -12,6 +12,7 @@ from patchframe.operators import sampling as Smp
 from patchframe.operators.batches import assign_batches, epoch_shuffle, random_augment_params
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.image_jobs import SMALL_MANIFEST, images_of
+from patchframe.plans.stages import materialized
 from patchframe.session import work_path
 from patchframe.sources.tables import read_table
 
@@ -23,14 +24,16 @@ LARGE_MANIFEST = "cloud_dataset_large_augmented.csv"
 
 
 def imaged_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys of patches that have a stacked image, materialized once (a reliable checkpoint)."""
-    return images_of(spark, source_dir).select("image_prefix").checkpoint(eager=True)
+    """Keys of patches that have a stacked image."""
+    return images_of(spark, source_dir).select("image_prefix")
 
 
 def manifest_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The balanced, split, labelled manifest of imaged catalog patches (lazy)."""
-    candidates = catalog_of(spark, source_dir).join(imaged_keys(spark, source_dir), "image_prefix", "left_semi")
-    return M.build_manifest(candidates, PNG_ROOT).checkpoint(eager=True)
+    """The balanced, split, labelled manifest of imaged catalog patches, materialized per input version."""
+    def build():
+        candidates = catalog_of(spark, source_dir).join(imaged_keys(spark, source_dir), "image_prefix", "left_semi")
+        return M.build_manifest(candidates, PNG_ROOT)
+    return materialized(spark, source_dir, "manifest", ["patch_metadata", "patch_flags", "band_files"], build)
 
 
 def write_manifest_csv(df: DataFrame, path: str) -> None:
@@ -118,25 +121,25 @@ def head_tail_subset_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_patches_fraction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """About 1,000 catalog patches, each kept with probability 1000 / N."""
-    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow").checkpoint(eager=True)
+    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow")
     return Smp.sample_fraction(cat, 1000)
 
 
 def sample_patches_exact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exactly 1,000 catalog patches (all when fewer), without replacement."""
-    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow").checkpoint(eager=True)
+    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow")
     return Smp.sample_exact(cat, 1000)
 
 
 def sample_patches_with_replacement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """1,000 independent draws of catalog patches."""
-    cat = catalog_of(spark, source_dir).select("image_prefix").checkpoint(eager=True)
+    cat = catalog_of(spark, source_dir).select("image_prefix")
     return Smp.sample_with_replacement(cat, 1000, spark)
 
 
 def balance_classes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cloudy catalog patches up to 1,200 and as many clear ones."""
-    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow").checkpoint(eager=True)
+    cat = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow")
     return M.balance_classes(cat, cap=1200)
 
 
@@ -148,7 +151,7 @@ def split_by_class_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_holdout_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact-size 60/20/20 split of the catalog."""
-    cat = catalog_of(spark, source_dir).select("image_prefix").checkpoint(eager=True)
+    cat = catalog_of(spark, source_dir).select("image_prefix")
     return Smp.split_holdout(cat)
 
 

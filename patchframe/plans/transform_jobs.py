@@ -17,8 +17,8 @@ from patchframe.sources.writers import write_files
 
 
 def _images(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stacked images, materialized once per job (reliable checkpoint) for reuse across branches."""
-    return images_of(spark, source_dir).checkpoint(eager=True)
+    """The stacked images (a materialized table, so branches of one job share it)."""
+    return images_of(spark, source_dir)
 
 
 def _corpus(spark: SparkSession, images: DataFrame) -> tuple[list, list, list, list]:
