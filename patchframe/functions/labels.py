@@ -59,3 +59,18 @@ def binarize_labels(labels: Column, vocabulary: list[str] | None = None) -> Colu
     """Multi-hot ``array<int>`` over the sorted vocabulary; labels outside it are ignored."""
     vocab = F.array(*[F.lit(c) for c in (vocabulary or MULTI_HOT_ORDER)])
     return F.transform(vocab, lambda c: F.array_contains(labels, c).cast("int"))
+
+
+def decode_multilabel(probabilities: Column, thresholds: Column | float = 0.5,
+                      classes: list[str] | None = None) -> Column:
+    """Space-joined names of the classes whose probability is strictly above its threshold.
+
+    ``probabilities`` is an array aligned with ``classes`` (default the
+    multi-hot order); ``thresholds`` is one number or an aligned array. A tie
+    with the threshold leaves the class out.
+    """
+    names = F.array(*[F.lit(c) for c in (classes or MULTI_HOT_ORDER)])
+    limits = thresholds if isinstance(thresholds, Column) else F.array_repeat(F.lit(float(thresholds)), F.size(names))
+    zipped = F.arrays_zip(names.alias("name"), probabilities.alias("p"), limits.alias("t"))
+    chosen = F.filter(zipped, lambda x: x["p"] > x["t"])
+    return F.array_join(F.transform(chosen, lambda x: x["name"]), " ")
