@@ -133,3 +133,152 @@ def model_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two best experiments by validation accuracy among runs with more than two epochs."""
     runs, _ = X.load_experiment_records(_records(spark, source_dir))
     return X.leaderboard(X.latest_runs(runs), k=2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEAN = """clean AS (
+  SELECT * FROM (SELECT DISTINCT * FROM model_scores)
+  WHERE label IS NOT NULL AND probability IS NOT NULL AND NOT isnan(probability)
+)"""
+_CELLS = """count(*) AS n,
+         count(*) FILTER (WHERE label = 1 AND probability >= 0.5) AS tp,
+         count(*) FILTER (WHERE label = 0 AND probability >= 0.5) AS fp,
+         count(*) FILTER (WHERE label = 1 AND probability < 0.5) AS fn,
+         count(*) FILTER (WHERE label = 0 AND probability < 0.5) AS tn"""
+
+THRESHOLD_PREDICTIONS_SQL = """
+SELECT model, "set", image_prefix, label, probability,
+       CASE WHEN probability IS NULL OR isnan(probability) THEN NULL WHEN probability < 0.5 THEN 0 ELSE 1 END
+         AS prediction
+FROM (SELECT DISTINCT * FROM model_scores)
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_CLEAN}, c AS (SELECT model, "set", {_CELLS} FROM clean GROUP BY model, "set"),
+m AS (
+  SELECT model, "set", n, (tp + tn)::DOUBLE / n AS accuracy,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall
+  FROM c
+)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m
+"""
+
+LOG_LOSS_SQL = f"""
+WITH {_CLEAN}
+SELECT model, "set", count(*) AS n,
+       avg(-(label * ln(least(greatest(probability, 1e-7), 1 - 1e-7))
+             + (1 - label) * ln(1 - least(greatest(probability, 1e-7), 1 - 1e-7)))) AS log_loss
+FROM clean GROUP BY model, "set"
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_CLEAN}, c AS (SELECT model, "set", {_CELLS} FROM clean GROUP BY model, "set"),
+cells AS (
+  SELECT model, "set", 1 AS label, 1 AS prediction, 1 AS row_order, tp AS n, tp + fn AS lab, fp + fn AS err, n AS tot FROM c
+  UNION ALL SELECT model, "set", 1, 0, 2, fn, tp + fn, fp + fn, n FROM c
+  UNION ALL SELECT model, "set", 0, 1, 3, fp, fp + tn, fp + fn, n FROM c
+  UNION ALL SELECT model, "set", 0, 0, 4, tn, fp + tn, fp + fn, n FROM c
+)
+SELECT model, "set", label, prediction, row_order, n,
+       CASE WHEN lab = 0 THEN NULL ELSE n::DOUBLE / lab END AS row_share, err::DOUBLE / tot AS error_rate
+FROM cells
+"""
+
+_CURVE = f"""{_CLEAN}, per AS (
+  SELECT model, "set", probability AS threshold, sum(label) AS pos, count(*) AS rows FROM clean
+  GROUP BY model, "set", probability
+), cum AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(rows) OVER w AS pp, sum(pos) OVER (PARTITION BY model, "set") AS positives
+  FROM per WINDOW w AS (PARTITION BY model, "set" ORDER BY threshold DESC
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+PR_CURVE_SQL = f"""
+WITH {_CURVE}
+SELECT model, "set", threshold, tp::DOUBLE / pp AS precision,
+       CASE WHEN positives = 0 THEN NULL ELSE tp::DOUBLE / positives END AS recall
+FROM cum
+"""
+
+PR_CURVE_LONG_SQL = f"""
+WITH {_CURVE}, curve AS (
+  SELECT model, "set", threshold, tp::DOUBLE / pp AS precision,
+         CASE WHEN positives = 0 THEN NULL ELSE tp::DOUBLE / positives END AS recall
+  FROM cum
+)
+SELECT model, "set", 'precision' AS stat_name, threshold, precision AS stat_value FROM curve
+UNION ALL SELECT model, "set", 'recall', threshold, recall FROM curve
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH {_CURVE}
+SELECT model, "set",
+       CASE WHEN max(positives) = 0 THEN NULL ELSE sum(pos * tp::DOUBLE / pp) / max(positives) END AS average_precision
+FROM cum GROUP BY model, "set"
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT DISTINCT * FROM model_scores) WHERE probability IS NOT NULL AND NOT isnan(probability)
+), r AS (
+  SELECT model, "set", min(probability) AS lo0, max(probability) AS hi0 FROM s GROUP BY model, "set"
+), g AS (
+  SELECT model, "set", CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+         CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r
+), grid AS (
+  SELECT model, "set", lo, hi, (hi - lo) / 10 AS w, CAST(b AS INTEGER) AS bin FROM g, range(1, 11) t(b)
+)
+SELECT grid.model, grid."set", grid.bin, lo + (bin - 1) * w AS lower,
+       CASE WHEN bin = 10 THEN hi ELSE lo + bin * w END AS upper,
+       (SELECT count(*) FROM s WHERE s.model = grid.model AND s."set" = grid."set"
+          AND s.probability >= grid.lo + (grid.bin - 1) * grid.w
+          AND (s.probability < grid.lo + grid.bin * grid.w OR (grid.bin = 10 AND s.probability <= grid.hi))) AS n
+FROM grid
+"""
+
+ACTUAL_VS_PREDICTED_SQL = """
+WITH p AS (
+  SELECT model, "set", image_prefix, label,
+         CASE WHEN probability IS NULL OR isnan(probability) THEN NULL WHEN probability < 0.5 THEN 0 ELSE 1 END
+           AS prediction
+  FROM (SELECT DISTINCT * FROM model_scores)
+)
+SELECT model, "set", image_prefix, 'actual' AS kind, label AS class_value FROM p
+WHERE label IS NOT NULL AND prediction IS NOT NULL
+UNION ALL
+SELECT model, "set", image_prefix, 'predicted', prediction FROM p WHERE label IS NOT NULL AND prediction IS NOT NULL
+"""
+
+COMPARE_MODELS_SQL = f"""
+WITH {_CURVE}, v AS (
+  SELECT model, CASE WHEN max(positives) = 0 THEN NULL ELSE sum(pos * tp::DOUBLE / pp) / max(positives) END AS ap_valid
+  FROM cum WHERE "set" = 'VALIDATION' GROUP BY model
+), a AS (
+  SELECT model,
+         avg(CASE WHEN "set" = 'TRAIN' THEN CAST((probability >= 0.5) = (label = 1) AS DOUBLE) END) AS accuracy_train,
+         avg(CASE WHEN "set" = 'VALIDATION' THEN CAST((probability >= 0.5) = (label = 1) AS DOUBLE) END) AS accuracy_valid,
+         avg(CASE WHEN "set" = 'VALIDATION' THEN -(label * ln(least(greatest(probability, 1e-7), 1 - 1e-7))
+             + (1 - label) * ln(1 - least(greatest(probability, 1e-7), 1 - 1e-7))) END) AS loss_valid
+  FROM clean GROUP BY model
+)
+SELECT a.model, accuracy_train, accuracy_valid, loss_valid, ap_valid FROM a LEFT JOIN v USING (model)
+"""
+
+AUDIT_NULLS_SQL = """
+SELECT 'model' AS column_name, count(*) FILTER (WHERE model IS NULL) AS null_count, 0 AS nan_count FROM model_scores
+UNION ALL SELECT 'set', count(*) FILTER (WHERE "set" IS NULL), 0 FROM model_scores
+UNION ALL SELECT 'image_prefix', count(*) FILTER (WHERE image_prefix IS NULL), 0 FROM model_scores
+UNION ALL SELECT 'label', count(*) FILTER (WHERE label IS NULL), 0 FROM model_scores
+UNION ALL SELECT 'probability', count(*) FILTER (WHERE probability IS NULL),
+                 count(*) FILTER (WHERE isnan(probability)) FROM model_scores
+UNION ALL SELECT 'scored_at', count(*) FILTER (WHERE scored_at IS NULL), 0 FROM model_scores
+"""
+
+SERVING_LATENCY_SHARES_SQL = """
+SELECT request_id, any_value(success) AS success,
+       any_value(CASE WHEN request_time = 0 THEN NULL ELSE inference_time * 100.0 / request_time END) AS inference_pct,
+       any_value(CASE WHEN request_time = 0 THEN NULL ELSE processing_time * 100.0 / request_time END) AS processing_pct
+FROM serving_log GROUP BY request_id
+"""

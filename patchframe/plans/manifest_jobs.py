@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patchframe.operators import manifest as M
 from patchframe.operators import sampling as Smp
 from patchframe.operators.batches import assign_batches, epoch_shuffle, random_augment_params
-from patchframe.plans.catalog_jobs import catalog_of
+from patchframe.plans.catalog_jobs import CATALOG_SQL, catalog_of
 from patchframe.plans.image_jobs import SMALL_MANIFEST, images_of
 from patchframe.plans.stages import materialized
 from patchframe.session import work_path
@@ -189,3 +189,130 @@ def audit_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     augmented = M.augment_manifest(old, PNG_ROOT_AUGMENTED)
     return audit_counts(spark, catalog, lines, manifest, old, augmented)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _u_sql(key: str, salt: str) -> str:
+    return f"((('0x' || substr(md5('0:{salt}:' || {key}), 1, 8))::BIGINT) / 4294967296.0)"
+
+
+_SMALL = f"""small AS (
+  SELECT DISTINCT "set", gcs_uri, label, regexp_replace(string_split(gcs_uri, '/')[-1], '\\.png$', '') AS image_prefix
+  FROM manifest_rows WHERE manifest = '{SMALL_MANIFEST}'
+)"""
+
+SPLIT_BY_CLASS_SQL = CATALOG_SQL + f"""
+SELECT image_prefix,
+       CASE WHEN {_u_sql('image_prefix', 'split')} < 0.8 THEN 'TRAIN'
+            WHEN {_u_sql('image_prefix', 'split')} < 0.9 THEN 'VALIDATION' ELSE 'TEST' END AS "set",
+       has_cloud_and_shadow
+FROM catalog
+"""
+
+SAMPLE_PATCHES_EXACT_SQL = CATALOG_SQL + f"""
+SELECT image_prefix, has_cloud_and_shadow FROM catalog
+ORDER BY {_u_sql('image_prefix', 'sample')}, image_prefix LIMIT 1000
+"""
+
+SAMPLE_PATCHES_FRACTION_SQL = CATALOG_SQL + f"""
+SELECT image_prefix, has_cloud_and_shadow FROM catalog
+WHERE (SELECT count(*) FROM catalog) <= 1000 OR {_u_sql('image_prefix', 'fraction')} < 1000.0 / (SELECT count(*) FROM catalog)
+"""
+
+SPLIT_HOLDOUT_SQL = CATALOG_SQL + f"""
+, ranked AS (
+  SELECT image_prefix, row_number() OVER (ORDER BY {_u_sql('image_prefix', 'holdout')}, image_prefix) - 1 AS r,
+         count(*) OVER () AS n
+  FROM catalog
+), sizes AS (
+  SELECT *, CAST(ceil(0.2 * n) AS BIGINT) AS t FROM ranked
+)
+SELECT image_prefix, CASE WHEN r < t THEN 'TEST' WHEN r < t + CAST(ceil(0.25 * (n - t)) AS BIGINT) THEN 'VALIDATION'
+                          ELSE 'TRAIN' END AS "set"
+FROM sizes
+"""
+
+HEAD_TAIL_SUBSET_SQL = CATALOG_SQL + """
+SELECT * FROM (
+  SELECT 'head' AS side, CAST(row_number() OVER (ORDER BY image_prefix) AS INTEGER) AS position, image_prefix,
+         has_cloud_and_shadow FROM catalog
+) WHERE position <= 128
+UNION ALL
+SELECT * FROM (
+  SELECT 'tail' AS side, CAST(row_number() OVER (ORDER BY image_prefix DESC) AS INTEGER) AS position, image_prefix,
+         has_cloud_and_shadow FROM catalog
+) WHERE position <= 128
+"""
+
+BALANCE_CLASSES_SQL = CATALOG_SQL + f"""
+, pos AS (
+  SELECT image_prefix, has_cloud_and_shadow,
+         row_number() OVER (ORDER BY {_u_sql('image_prefix', 'cap')}, image_prefix) AS r
+  FROM catalog WHERE has_cloud_and_shadow = 1
+), kept AS (SELECT image_prefix, has_cloud_and_shadow FROM pos WHERE r <= 1200)
+, neg AS (
+  SELECT image_prefix, has_cloud_and_shadow,
+         row_number() OVER (ORDER BY {_u_sql('image_prefix', 'sample')}, image_prefix) AS r
+  FROM catalog WHERE has_cloud_and_shadow = 0
+)
+SELECT * FROM kept
+UNION ALL
+SELECT image_prefix, has_cloud_and_shadow FROM neg WHERE r <= (SELECT count(*) FROM kept)
+"""
+
+SAMPLE_PATCHES_WITH_REPLACEMENT_SQL = CATALOG_SQL + f"""
+, ranked AS (SELECT image_prefix, row_number() OVER (ORDER BY image_prefix) - 1 AS position FROM catalog)
+, draws AS (
+  SELECT CAST(d AS INTEGER) AS draw,
+         CAST(floor({_u_sql('CAST(d AS VARCHAR)', 'draw')} * (SELECT count(*) FROM catalog)) AS BIGINT) AS position
+  FROM range(1000) t(d)
+)
+SELECT draw, image_prefix FROM draws JOIN ranked USING (position)
+"""
+
+UNSEEN_PATCHES_SQL = CATALOG_SQL + """
+, seen AS (
+  SELECT regexp_replace(regexp_replace(string_split(gcs_uri, '/')[-1], '\\.png$', ''),
+                        '(_flip_and_rotate|_flip|_rotate)$', '') AS image_prefix
+  FROM manifest_rows
+)
+SELECT image_prefix, has_cloud_and_shadow, has_snow FROM catalog
+WHERE image_prefix NOT IN (SELECT image_prefix FROM seen)
+"""
+
+PATCHES_BY_SPLIT_SQL = CATALOG_SQL + f"""
+SELECT m."set", c.image_prefix, c.labels, c.has_cloud_and_shadow, c.has_cloud_and_shadow_target
+FROM (SELECT "set", regexp_replace(string_split(gcs_uri, '/')[-1], '\\.png$', '') AS image_prefix
+      FROM manifest_rows WHERE manifest = '{SMALL_MANIFEST}') m
+JOIN catalog c USING (image_prefix)
+"""
+
+SPLIT_CLASS_COUNTS_SQL = """
+SELECT manifest, CASE WHEN grouping("set") = 1 THEN 'ALL' ELSE "set" END AS "set",
+       CASE WHEN grouping(label) = 1 THEN 'ALL' ELSE label END AS label, count(*) AS n
+FROM (SELECT DISTINCT * FROM manifest_rows)
+GROUP BY GROUPING SETS ((manifest, "set", label), (manifest, "set"), (manifest, label), (manifest))
+"""
+
+AUDIT_DUPLICATES_SQL = """
+SELECT manifest, "set", gcs_uri, label, count(*) AS occurrences
+FROM manifest_rows GROUP BY manifest, "set", gcs_uri, label HAVING count(*) > 1
+"""
+
+MANIFEST_ORIGINALS_SQL = f"""
+SELECT "set", gcs_uri, label FROM manifest_rows
+WHERE manifest = '{LARGE_MANIFEST}' AND NOT contains(gcs_uri, 'flip') AND NOT contains(gcs_uri, 'rotate')
+"""
+
+AUGMENT_MANIFEST_SQL = f"""
+WITH {_SMALL}, expanded AS (
+  SELECT "set", label, image_prefix,
+         unnest(CASE WHEN "set" IN ('TRAIN', 'VALIDATION') THEN ['', '_flip', '_rotate', '_flip_and_rotate']
+                     ELSE [''] END) AS suffix
+  FROM small
+)
+SELECT "set", '{PNG_ROOT_AUGMENTED}/' || image_prefix || suffix || '.png' AS gcs_uri, label,
+       image_prefix || suffix AS image_prefix
+FROM expanded
+"""
