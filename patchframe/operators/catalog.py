@@ -45,7 +45,11 @@ def build_catalog(metadata: DataFrame, flag_list_lines: DataFrame) -> CatalogBui
     ``metadata`` has the raw files (file_path, content, modified_at) and
     ``flag_list_lines`` the raw key-list lines (list_name, line).
     """
-    latest = latest_labels(metadata)
+    return build_catalog_from_latest(latest_labels(metadata), flag_list_lines)
+
+
+def build_catalog_from_latest(latest: DataFrame, flag_list_lines: DataFrame) -> CatalogBuild:
+    """The catalog from already selected latest versions (image_prefix, file_path, modified_at, labels)."""
     good = latest.where(F.col("labels").isNotNull())
     labels = normalize_labels(F.col("labels"))
     patches = good.select("image_prefix", labels.alias("labels")).select(

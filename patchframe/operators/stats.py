@@ -116,20 +116,26 @@ def pixel_quartiles(images: DataFrame, membership: DataFrame) -> DataFrame:
         "cohort", "band", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
-def approx_pixel_quartiles(images: DataFrame, membership: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles from mergeable quantile sketches, for corpora too large to count exactly.
+def approx_pixel_quartiles(images: DataFrame, membership: DataFrame, k: int = 2000) -> DataFrame:
+    """Approximate quartiles from mergeable KLL sketches, for corpora too large to count exactly.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges partial
-    sketches map-side; its rank error is at most n / ``accuracy``.
+    Each image's pixels are sketched per band inside the task that holds the
+    image; only the small sketches are joined to the (possibly overlapping)
+    cohort membership and merged per cohort and band. Returned values are
+    pixel values of the data; with k = 2000 the rank error is well below 1%.
     """
     band_names = F.array(*[F.lit(b) for b in BANDS])
+    exploded = images.select("image_prefix", F.posexplode("pixels").alias("pos", "v"))
+    sketches = (exploded.groupBy("image_prefix", (F.col("pos") % len(BANDS)).alias("c"))
+                .agg(F.kll_sketch_agg_bigint(F.col("v").cast("bigint"), k).alias("sk")))
     members = membership.select("image_prefix", "cohort").distinct()
-    exploded = (images.join(members, "image_prefix")
-                .select("cohort", F.posexplode("pixels").alias("pos", "v"))
-                .select("cohort", F.element_at(band_names, (F.col("pos") % 3).cast("int") + 1).alias("band"), "v"))
-    q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
-    return exploded.groupBy("cohort", "band").agg(q.alias("q")).select(
-        "cohort", "band", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    merged = (sketches.join(members, "image_prefix")
+              .groupBy("cohort", F.element_at(band_names, F.col("c").cast("int") + 1).alias("band"))
+              .agg(F.kll_merge_agg_bigint("sk", k).alias("sk")))
+    q = F.kll_sketch_get_quantile_bigint("sk", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return merged.select("cohort", "band", q.alias("q")).select(
+        "cohort", "band", F.col("q")[0].cast("int").alias("q1"), F.col("q")[1].cast("int").alias("median"),
+        F.col("q")[2].cast("int").alias("q3"))
 
 
 def stats_pct_diff(stats: DataFrame, a: str, b: str, key: str = "cohort") -> DataFrame:

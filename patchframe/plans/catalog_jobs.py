@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from patchframe.functions.keys import is_junk, key_from_metadata_name, key_from_uri, parent_dir
 from patchframe.functions.labels import LABEL_ALIASES, MULTI_HOT_ORDER
-from patchframe.operators.catalog import build_catalog, check_flag_totals, label_hash_catalog
+from patchframe.operators.catalog import (build_catalog, build_catalog_from_latest, check_flag_totals,
+                                          label_hash_catalog)
 from patchframe.plans.stages import materialized
 from patchframe.session import work_path
 from patchframe.sources.flags import read_flag_lists
-from patchframe.sources.metadata import parse_patch_metadata
+from patchframe.sources.metadata import latest_labels, parse_patch_metadata
 from patchframe.sources.tables import read_table
 
 
@@ -31,12 +32,16 @@ def catalog_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the catalog, write it as Parquet (replacing any earlier one) and read it back.
 
+    The JSON files are parsed once: their latest versions are staged, and the
+    catalog, its quarantine and the flag report all read the staged table.
     Set-aside files go to ``catalog_quarantine``, repeated and orphan list keys
     to ``catalog_flag_report``; flag totals are checked against the matched
     distinct list keys and written to ``catalog_checks``.
     """
     lines = read_table(spark, source_dir, "patch_flags")
-    built = build_catalog(read_table(spark, source_dir, "patch_metadata"), lines)
+    staged = work_path(spark, source_dir, "catalog_latest_versions")
+    latest_labels(read_table(spark, source_dir, "patch_metadata")).write.mode("overwrite").parquet(staged)
+    built = build_catalog_from_latest(spark.read.parquet(staged), lines)
     out = work_path(spark, source_dir, "catalog")
     built.catalog.write.mode("overwrite").parquet(out)
     built.quarantine.write.mode("overwrite").parquet(work_path(spark, source_dir, "catalog_quarantine"))

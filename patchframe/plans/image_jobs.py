@@ -10,7 +10,7 @@ from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.stages import materialized, source_signature
-from patchframe.session import work_path
+from patchframe.session import limit_batches_for_images, work_path
 from patchframe.sources.rasters import decode_band_rasters, stack_images_with_reasons, stack_patch_images
 from patchframe.sources.tables import read_table
 from patchframe.sources.writers import committed, write_parquet
@@ -20,6 +20,7 @@ SMALL_MANIFEST = "cloud_dataset_small.csv"
 
 def images_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stacked image table, materialized once per version of the raw band files."""
+    limit_batches_for_images(spark)
     return materialized(spark, source_dir, "images", ["band_files"],
                         lambda: stack_patch_images(read_table(spark, source_dir, "band_files")))
 
@@ -134,7 +135,7 @@ def pixel_quartiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_pixel_quartiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sketch-based quartiles per cohort and band, rank error at most 1e-4 n."""
+    """Sketch-based quartiles per cohort and band (mergeable KLL sketches per image)."""
     return S.approx_pixel_quartiles(images_of(spark, source_dir), _cloud_membership(spark, source_dir))
 
 

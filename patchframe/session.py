@@ -79,3 +79,16 @@ def work_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/patchframe/{tag}/{name}"
+
+
+# Image rows are ~170 KB (43,200 ints); default batch sizes of thousands of rows
+# would put gigabytes into one Parquet reader or Arrow batch.
+IMAGE_BATCH_ROWS = 256
+
+
+def limit_batches_for_images(spark: SparkSession) -> None:
+    """Lower the Parquet reader and Arrow batch row counts for wide image rows (never raises them)."""
+    for key in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        current = spark.conf.get(key, None)
+        if current is None or int(current) > IMAGE_BATCH_ROWS:
+            spark.conf.set(key, str(IMAGE_BATCH_ROWS))
