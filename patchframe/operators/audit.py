@@ -85,3 +85,9 @@ def audit_conversion(before: DataFrame, after: DataFrame, conversion: str) -> Da
                         (F.size("pb") - eq).cast("bigint").alias("unequal"), F.lit(False).alias("missing"))
     return quick.unionByName(slow).select("image_prefix", F.lit(conversion).alias("conversion"), "equal", "unequal",
                                           "missing")
+
+
+def filter_cohort(df: DataFrame, predicate, columns: list[str] | None = None) -> DataFrame:
+    """Rows matching ``predicate`` (a Column or SQL text; equality, IN and range filters push into scans)."""
+    out = df.where(predicate)
+    return out.select(*columns) if columns else out

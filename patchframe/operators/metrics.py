@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchframe.functions.arrays import array_envelope
+
 GROUP = ["model", "set"]
 EPS = 1e-7
 SCORE_BUCKETS = 1024
@@ -204,9 +206,8 @@ def evaluation_records(scores: DataFrame, model: str = "model") -> DataFrame:
         tp, fp, fn = F.col(f"tp_{tag}"), F.col(f"fp_{tag}"), F.col(f"fn_{tag}")
         return F.when(F.col(f"n_{tag}") == 0, F.lit(None).cast("double")) \
             .otherwise(_safe(2 * tp, 2 * tp + fp + fn))
-    matrix = F.to_json(F.struct(
-        F.array(F.array(F.col("tn_valid"), F.col("fp_valid")), F.array(F.col("fn_valid"), F.col("tp_valid"))).alias("data"),
-        F.array(F.lit(2), F.lit(2)).alias("shape"), F.lit("int64").alias("dtype")))
+    matrix = array_envelope(F.array(F.array(F.col("tn_valid"), F.col("fp_valid")),
+                                    F.array(F.col("fn_valid"), F.col("tp_valid"))), [2, 2], "int64")
     return c.select(F.col(model).alias("experiment_name"), acc("train").alias("accuracy_train"),
                     acc("valid").alias("accuracy_valid"), f1("train").alias("f1_score_train"),
                     f1("valid").alias("f1_score_valid"), "loss",

@@ -164,3 +164,24 @@ def stats_report(stats: DataFrame, key: str = "cohort") -> DataFrame:
     w = Window.orderBy(F.col(key).cast("binary"), F.col("band").cast("binary"))
     return ordered.select(F.row_number().over(w).cast("int").alias("row_order"), key, "band", "mean", "std",
                           "min", "max")
+
+
+def batch_profile(batches: DataFrame, images: DataFrame) -> DataFrame:
+    """Per (epoch, batch_id): number of images and mean, population std, min, max of all their pixels.
+
+    Each image is reduced to one partial row first, so the join to the batch
+    rows moves a few numbers per image instead of its pixels.
+    """
+    per_image = combine_partials_raw(image_band_partials(images), ["image_prefix"])
+    joined = batches.select("epoch", "batch_id", "image_prefix").join(per_image, "image_prefix")
+    agg = joined.groupBy("epoch", "batch_id").agg(
+        F.count("*").cast("int").alias("size"), F.sum("n").alias("n"), F.sum("S").alias("S"),
+        F.sum("SS").alias("SS"), F.min("min").alias("min"), F.max("max").alias("max"))
+    return agg.select("epoch", "batch_id", "size", *moments(F.col("n"), F.col("S"), F.col("SS"))[1:], "min", "max")
+
+
+def combine_partials_raw(partials: DataFrame, by: list[str]) -> DataFrame:
+    """Merged exact partials (n, S, SS as decimals, min, max) per ``by`` group, for further merging."""
+    return partials.groupBy(*by).agg(
+        F.sum("n").alias("n"), F.sum(F.col("s").cast(EXACT)).alias("S"), F.sum(F.col("ss").cast(EXACT)).alias("SS"),
+        F.min("mn").alias("min"), F.max("mx").alias("max"))

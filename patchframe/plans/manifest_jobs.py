@@ -166,6 +166,12 @@ def assign_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_batches(epoch_shuffle_job(spark, source_dir), 128)
 
 
+def batch_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and pixel statistics of every training batch of every epoch."""
+    from patchframe.operators.stats import batch_profile
+    return batch_profile(assign_batches_job(spark, source_dir), images_of(spark, source_dir))
+
+
 def random_augment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flip and rotation parameters per TRAIN and VALIDATION patch and epoch."""
     rows = manifest_of(spark, source_dir).where(F.col("set").isin("TRAIN", "VALIDATION")).select("image_prefix")

@@ -72,3 +72,15 @@ def test_cohorts_overlap_and_count_once(spark):
     got = {(r["cohort"], r["band"]): r for r in S.cohort_band_stats(imgs, members).collect()}
     assert got[("x", "B02")]["pixels"] == 8 and got[("x", "B02")]["mean"] == 15
     assert got[("y", "B04")]["mean"] == 20
+
+
+def test_batch_profile_matches_numpy(spark):
+    arrays = [np.full((2, 2, 3), v) + np.arange(12).reshape(2, 2, 3) for v in (0, 100, 65000)]
+    imgs = _images(spark, arrays, 2, 2)
+    batches = spark.createDataFrame([(0, 0, "p0"), (0, 0, "p1"), (0, 1, "p2"), (1, 0, "p2")],
+                                    "epoch int, batch_id bigint, image_prefix string")
+    got = {(r["epoch"], r["batch_id"]): r for r in S.batch_profile(batches, imgs).collect()}
+    both = np.concatenate([arrays[0].reshape(-1), arrays[1].reshape(-1)]).astype(float)
+    r = got[(0, 0)]
+    assert r["size"] == 2 and abs(r["mean"] - both.mean()) < 1e-9 and abs(r["std"] - both.std()) < 1e-9
+    assert (r["min"], r["max"]) == (0, 111) and got[(1, 0)]["size"] == 1 and got[(0, 1)]["min"] == 65000
