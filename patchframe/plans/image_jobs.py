@@ -74,12 +74,16 @@ def manifest_keys(spark: SparkSession, source_dir: str, manifest: str = SMALL_MA
 
 
 def cohort_membership(spark: SparkSession, source_dir: str) -> DataFrame:
-    """(image_prefix, cohort) for the cloud, no_cloud, snow and small-manifest set cohorts."""
+    """(image_prefix, cohort) for the cloud, no_cloud, snow and small-manifest set cohorts.
+
+    Every cohort but 'all' requires a catalog row, so an image without one is only in 'all'.
+    """
     catalog = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow", "has_snow")
     flagged = catalog.select("image_prefix", F.explode(F.array(
         F.when(F.col("has_cloud_and_shadow") == 1, F.lit("cloud")).otherwise(F.lit("no_cloud")),
         F.when(F.col("has_snow") == 1, F.lit("snow")))).alias("cohort")).where("cohort is not null")
-    sets = manifest_keys(spark, source_dir).select("image_prefix", F.col("set").alias("cohort"))
+    sets = manifest_keys(spark, source_dir).select("image_prefix", F.col("set").alias("cohort")) \
+        .join(catalog.select("image_prefix"), "image_prefix", "left_semi")
     return flagged.unionByName(sets)
 
 
