@@ -1,21 +1,21 @@
 """Band raster files to band rows and stacked channel-last images.
 
 Raster files arrive as a binary-file listing (path, modified_at, length,
-content). Decoding runs in Arrow batches on the executors; stacking groups the
-*compressed* files of each patch (one shuffle keyed by ``image_prefix``), so
-decoded pixels never cross the network.
+content). Decoding runs in Arrow batches on the executors; stacking brings the
+latest *compressed* file of each band of a patch together (one shuffle keyed by
+``image_prefix``), so decoded pixels never cross the network.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchframe.functions.keys import BANDS, band_code, is_junk, parent_dir
+from patchframe.session import limit_batches_for_images
 from patchframe.sources.codecs import DecodeError, decode_tiff_u16
 
 BAND_ROW_SCHEMA = T.StructType([
@@ -43,9 +43,28 @@ def band_file_rows(files: DataFrame, bands: list[str] = BANDS) -> DataFrame:
 
 
 def latest_files(files: DataFrame) -> DataFrame:
-    """Latest version of each path (copies share path and modified_at, so ties are harmless)."""
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc())
-    return files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """Latest version of each path (copies share path and modified_at, so ties are harmless).
+
+    A ``max_by`` aggregate rather than a ranking window: the partial aggregate
+    keeps one row per path in each input partition, so a path delivered many
+    times is reduced before the shuffle instead of landing whole in one task.
+    """
+    others = [c for c in files.columns if c != "path"]
+    latest = files.groupBy("path").agg(F.max_by(F.struct(*others), F.col("modified_at")).alias("_v"))
+    return latest.select("path", *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
+def latest_bands_per_patch(files: DataFrame, bands: list[str] = BANDS) -> DataFrame:
+    """One row per patch with the content of its latest file of each band (null where none arrived).
+
+    One ``max_by`` per band inside a single aggregate keyed by patch: the
+    partial aggregate keeps only the newest file per band in each input
+    partition, so repeated deliveries are reduced before the one shuffle,
+    and a patch row carries at most one file per band.
+    """
+    newest = lambda b: F.max_by(F.when(F.col("band") == b, F.col("content")),
+                                F.when(F.col("band") == b, F.struct("modified_at", "path")))
+    return files.groupBy("image_prefix").agg(*[newest(b).alias(b) for b in bands])
 
 
 def _list_array(arrays: list[np.ndarray | None]) -> pa.Array:
@@ -84,31 +103,33 @@ def decode_band_rasters(files: DataFrame, bands: list[str] = BANDS) -> DataFrame
     return latest.select("path", "image_prefix", "band", "content").mapInArrow(_decode_batches, BAND_ROW_SCHEMA)
 
 
-def _stack_group(key, pdf):
-    prefix = key[0]
-    pdf = pdf.sort_values("modified_at").drop_duplicates("path", keep="last")
-    decoded, reason = {}, None
-    for band in BANDS:
-        rows = pdf[pdf["band"] == band]
-        if rows.empty:
-            reason = f"missing band {band}"
-            break
+def _stack_one(blobs: list) -> tuple:
+    """(height, width, stacked pixels, None) or (None, None, None, reason) for one patch's band files."""
+    decoded = []
+    for band, blob in zip(BANDS, blobs):
+        if blob is None:
+            return None, None, None, f"missing band {band}"
         try:
-            decoded[band] = decode_tiff_u16(rows["content"].iloc[-1])
+            decoded.append(decode_tiff_u16(blob))
         except DecodeError as err:
-            reason = f"band {band} undecodable: {err}"
-            break
-    if reason is None:
-        sizes = {(h, w) for h, w, _ in decoded.values()}
-        if len(sizes) != 1:
-            reason = "bands differ in size"
-    if reason is not None:
-        return pd.DataFrame({"image_prefix": [prefix], "height": [None], "width": [None], "bands": [None],
-                             "pixels": [None], "reason": [reason]})
-    h, w = next(iter(sizes))
-    stacked = np.stack([decoded[b][2] for b in BANDS], axis=1).reshape(-1).astype(np.int32)
-    return pd.DataFrame({"image_prefix": [prefix], "height": [h], "width": [w], "bands": [list(BANDS)],
-                         "pixels": [stacked], "reason": [None]})
+            return None, None, None, f"band {band} undecodable: {err}"
+    if len({(h, w) for h, w, _ in decoded}) != 1:
+        return None, None, None, "bands differ in size"
+    h, w = decoded[0][0], decoded[0][1]
+    return h, w, np.stack([px for _, _, px in decoded], axis=1).reshape(-1), None
+
+
+def _stack_batches(batches):
+    for batch in batches:
+        cols = batch.to_pydict()
+        results = [_stack_one(blobs) for blobs in zip(*[cols[b] for b in BANDS])]
+        heights, widths, pixels, reasons = (list(x) for x in zip(*results)) if results else ([], [], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(cols["image_prefix"], pa.string()), pa.array(heights, pa.int32()),
+             pa.array(widths, pa.int32()),
+             pa.array([list(BANDS) if r is None else None for r in reasons], pa.list_(pa.string())),
+             _list_array(pixels), pa.array(reasons, pa.string())],
+            names=IMAGE_SCHEMA.fieldNames())
 
 
 def stack_images_with_reasons(files: DataFrame) -> DataFrame:
@@ -116,10 +137,13 @@ def stack_images_with_reasons(files: DataFrame) -> DataFrame:
 
     The value of band c at (y, x) sits at index (y * width + x) * 3 + c. A patch
     whose three bands are not all present, decodable and of one size gets a row
-    with null pixels and a ``reason``.
+    with null pixels and a ``reason``. The latest file of each band is chosen
+    by one aggregate keyed by patch (the only shuffle, moving compressed files);
+    decoding and stacking then run narrow, in Arrow batches.
     """
-    rows = band_file_rows(files).select("image_prefix", "path", "band", "modified_at", "content")
-    return rows.groupBy("image_prefix").applyInPandas(_stack_group, IMAGE_SCHEMA)
+    limit_batches_for_images(files.sparkSession)
+    rows = latest_bands_per_patch(band_file_rows(files))
+    return rows.mapInArrow(_stack_batches, IMAGE_SCHEMA)
 
 
 def stack_patch_images(files: DataFrame) -> DataFrame:
