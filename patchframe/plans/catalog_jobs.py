@@ -52,6 +52,16 @@ def build_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog
 
 
+def catalog_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patches whose latest metadata version the catalog sets aside: file path, time and reason.
+
+    Only the latest version of a patch counts, so a broken file that was later
+    corrected is not listed, and a good file overwritten by a broken one is.
+    """
+    return build_catalog(read_table(spark, source_dir, "patch_metadata"),
+                         read_table(spark, source_dir, "patch_flags")).quarantine
+
+
 def label_hash_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sorted-label hash table of every valid patch, written as Parquet and read back."""
     out = work_path(spark, source_dir, "label_hash_catalog")

@@ -11,18 +11,34 @@ from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.stages import materialized, source_signature
 from patchframe.session import limit_batches_for_images, work_path
-from patchframe.sources.rasters import decode_band_rasters, stack_images_with_reasons, stack_patch_images
+from patchframe.sources.rasters import (IMAGE_COLUMNS, decode_band_rasters, quarantine_with_deliveries,
+                                        stack_images_with_reasons)
 from patchframe.sources.tables import read_table
 from patchframe.sources.writers import committed, write_parquet
 
 SMALL_MANIFEST = "cloud_dataset_small.csv"
 
 
-def images_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stacked image table, materialized once per version of the raw band files."""
+def image_rows_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every patch's stacking outcome (image or reason), materialized once per version of the band files."""
     limit_batches_for_images(spark)
-    return materialized(spark, source_dir, "images", ["band_files"],
-                        lambda: stack_patch_images(read_table(spark, source_dir, "band_files")))
+    return materialized(spark, source_dir, "image_rows", ["band_files"],
+                        lambda: stack_images_with_reasons(read_table(spark, source_dir, "band_files")))
+
+
+def images_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stacked image table: the patches whose three bands decoded and agree in size."""
+    return image_rows_of(spark, source_dir).where(F.col("reason").isNull()).select(*IMAGE_COLUMNS)
+
+
+def image_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patches left out of the image table, with the reason and what was delivered for them.
+
+    A reason names a missing band, an undecodable file or bands of different
+    sizes; with the bands that did arrive and the number of files, a bad
+    delivery can be traced and requested again.
+    """
+    return quarantine_with_deliveries(image_rows_of(spark, source_dir), read_table(spark, source_dir, "band_files"))
 
 
 def stack_patch_images_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,3 +154,18 @@ def stack_patch_images(files: DataFrame) -> DataFrame:
 def image_struct(images: DataFrame) -> DataFrame:
     """Images with their layout as one struct column ``image``."""
     return images.select("image_prefix", F.struct("height", "width", "bands", "pixels").alias("image"))
+
+
+def quarantine_with_deliveries(image_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Patches set aside by stacking, with the reason, the wanted bands that arrived and the file count.
+
+    ``image_rows`` are stacking outcomes (``stack_images_with_reasons``) and
+    ``files`` the raw listing. The listing is reduced to one row per patch
+    without reading file contents, then joined to the set-aside patches.
+    """
+    delivered = band_file_rows(files).groupBy("image_prefix").agg(
+        F.array_sort(F.collect_set("band")).alias("bands_present"), F.count("*").alias("files"))
+    held = image_rows.where(F.col("reason").isNotNull()).select("image_prefix", "reason")
+    return held.join(delivered, "image_prefix", "left").select(
+        "image_prefix", "reason", "bands_present", F.coalesce(F.col("files"), F.lit(0)).alias("files"))
+

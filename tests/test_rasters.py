@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 
 from patchframe.sources.codecs import encode_tiff_u16
-from patchframe.sources.rasters import decode_band_rasters, stack_images_with_reasons
+from patchframe.sources.rasters import decode_band_rasters, quarantine_with_deliveries, stack_images_with_reasons
 
 SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 
@@ -52,3 +52,14 @@ def test_stacking_keeps_latest_delivery_and_reports_bad_patches(spark):
     assert sorted(r["band"] for r in decoded) == ["B02", "B03", "B04"]
     b02 = next(r for r in decoded if r["band"] == "B02")
     assert b02["ok"] and np.array_equal(np.array(b02["pixels"]), good["B02"].astype(np.int64))
+
+
+def test_quarantine_lists_reason_and_delivered_bands(spark):
+    when = dt.datetime(2020, 1, 1)
+    rows = [_file("gap", "B02", _band(1), when), _file("gap", "B04", _band(2), when),
+            _file("gap", "B04", _band(2), when), _file("gap", "B01", _band(3), when)]
+    rows += [_file("fine", b, _band(i), when) for i, b in enumerate(("B02", "B03", "B04"))]
+    files = spark.createDataFrame(rows, SCHEMA)
+    got = quarantine_with_deliveries(stack_images_with_reasons(files), files).collect()
+    assert [(r["image_prefix"], r["reason"], r["bands_present"], r["files"]) for r in got] == \
+        [("gap", "missing band B03", ["B02", "B04"], 3)]
