@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchframe.functions.arrays import array_envelope
+from patchframe.session import shared_dir
 
 GROUP = ["model", "set"]
 EPS = 1e-7
@@ -212,3 +213,51 @@ def evaluation_records(scores: DataFrame, model: str = "model") -> DataFrame:
                     acc("valid").alias("accuracy_valid"), f1("train").alias("f1_score_train"),
                     f1("valid").alias("f1_score_valid"), "loss",
                     F.when(F.col("n_valid") == 0, F.lit(None).cast("string")).otherwise(matrix).alias("confusion_matrix"))
+
+
+def score_drift(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and scoring week: how the week's scores compare with the model's whole history.
+
+    Weeks start on Monday (session time zone). For each (model, week): the
+    number of scores, their mean, the share of label 1 among labelled rows,
+    the counts of a fixed-width histogram over [0, 1] (``bins`` bins, the last
+    closed, scores outside clamped), ``psi`` and ``mean_shift``. ``psi`` is the
+    population stability index of the week's bin shares w against the model's
+    all-weeks shares m, sum((w - m) * ln(w / m)), each share smoothed as
+    (count + 0.5) / (total + 0.5 * bins) so empty bins stay finite.
+    ``mean_shift`` is the week's mean minus the model's. Repeated rows count
+    once; rows without a numeric score are left out.
+
+    Rows are reduced map-side to one partial row per (model, week, bin), so a
+    model holding most of the scores costs no more than the others. That
+    aggregate (models x weeks x bins rows) is checkpointed once, so the scores
+    are scanned a single time although four steps read it.
+    """
+    p = F.col("probability")
+    clean = scores.distinct().where(p.isNotNull() & ~F.isnan(p))
+    binned = clean.select(
+        "model", F.to_date(F.date_trunc("week", F.col("scored_at"))).alias("week"),
+        F.least(F.greatest(F.floor(p * bins), F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"),
+        "probability", "label")
+    cells = binned.groupBy("model", "week", "bin").agg(
+        F.count("*").alias("n"), F.sum("probability").alias("s"),
+        F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("pos"))
+    shared_dir(scores.sparkSession)
+    cells = cells.checkpoint(eager=True)
+    weeks = cells.groupBy("model", "week").agg(
+        F.sum("n").alias("n_scores"), (F.sum("s") / F.sum("n")).alias("mean_probability"),
+        (F.sum("pos") / F.sum("labelled")).alias("positive_share"))
+    per_bin = cells.groupBy("model", "bin").agg(F.sum("n").alias("m"))
+    models = cells.groupBy("model").agg(F.sum("n").alias("total"), (F.sum("s") / F.sum("n")).alias("model_mean"))
+    grid = weeks.select("model", "week", "n_scores", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = (grid.join(cells.select("model", "week", "bin", "n"), ["model", "week", "bin"], "left")
+            .join(per_bin, ["model", "bin"], "left").join(models.select("model", "total"), "model")
+            .fillna(0, ["n", "m"]))
+    share = lambda c, t: (F.col(c) + 0.5) / (F.col(t) + 0.5 * bins)
+    term = (share("n", "n_scores") - share("m", "total")) * F.ln(share("n", "n_scores") / share("m", "total"))
+    drift = full.groupBy("model", "week").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("bin", "n"))), lambda x: x["n"]).alias("histogram"),
+        F.sum(term).alias("psi"))
+    return (weeks.join(drift, ["model", "week"]).join(models, "model")
+            .select("model", "week", "n_scores", "mean_probability", "positive_share", "histogram", "psi",
+                    (F.col("mean_probability") - F.col("model_mean")).alias("mean_shift")))

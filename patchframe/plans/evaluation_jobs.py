@@ -53,6 +53,11 @@ def score_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Mt.score_histogram(_scores(spark, source_dir))
 
 
+def score_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly score distributions per model and their drift from the model's history (late-scored rows)."""
+    return Mt.score_drift(_scores(spark, source_dir))
+
+
 def actual_vs_predicted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Mt.actual_vs_predicted(Mt.threshold_predictions(_scores(spark, source_dir)))
 
@@ -238,6 +243,33 @@ SELECT grid.model, grid."set", grid.bin, lo + (bin - 1) * w AS lower,
 FROM grid
 """
 
+SCORE_DRIFT_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT DISTINCT * FROM model_scores) WHERE probability IS NOT NULL AND NOT isnan(probability)
+), b AS (
+  SELECT model, CAST(date_trunc('week', scored_at) AS DATE) AS week,
+         CAST(least(greatest(floor(probability * 10), 0), 9) AS INTEGER) AS bin, probability, label FROM s
+), weeks AS (
+  SELECT model, week, count(*) AS n_scores, avg(probability) AS mean_probability,
+         avg(CASE WHEN label = 1 THEN 1.0 WHEN label IS NOT NULL THEN 0.0 END) AS positive_share
+  FROM b GROUP BY model, week
+), models AS (
+  SELECT model, count(*) AS total, avg(probability) AS model_mean FROM b GROUP BY model
+), cells AS (
+  SELECT w.model, w.week, CAST(t.bin AS INTEGER) AS bin,
+         (SELECT count(*) FROM b WHERE b.model = w.model AND b.week = w.week AND b.bin = t.bin) AS n,
+         (SELECT count(*) FROM b WHERE b.model = w.model AND b.bin = t.bin) AS m
+  FROM weeks w, range(0, 10) t(bin)
+)
+SELECT w.model, w.week, w.n_scores, w.mean_probability, w.positive_share,
+       list(c.n ORDER BY c.bin) AS histogram,
+       sum(((c.n + 0.5) / (w.n_scores + 5.0) - (c.m + 0.5) / (mo.total + 5.0))
+           * ln(((c.n + 0.5) / (w.n_scores + 5.0)) / ((c.m + 0.5) / (mo.total + 5.0)))) AS psi,
+       w.mean_probability - mo.model_mean AS mean_shift
+FROM weeks w JOIN models mo ON mo.model = w.model JOIN cells c ON c.model = w.model AND c.week = w.week
+GROUP BY w.model, w.week, w.n_scores, w.mean_probability, w.positive_share, mo.model_mean
+"""
+
 ACTUAL_VS_PREDICTED_SQL = """
 WITH p AS (
   SELECT model, "set", image_prefix, label,

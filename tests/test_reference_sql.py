@@ -34,6 +34,7 @@ CASES = {
     "pr_curve_long": (E.pr_curve_long_job, E.PR_CURVE_LONG_SQL),
     "average_precision": (E.average_precision_job, E.AVERAGE_PRECISION_SQL),
     "score_histogram": (E.score_histogram_job, E.SCORE_HISTOGRAM_SQL),
+    "score_drift": (E.score_drift_job, E.SCORE_DRIFT_SQL),
     "actual_vs_predicted": (E.actual_vs_predicted_job, E.ACTUAL_VS_PREDICTED_SQL),
     "compare_models": (E.compare_models_job, E.COMPARE_MODELS_SQL),
     "audit_nulls": (E.audit_nulls_job, E.AUDIT_NULLS_SQL),
