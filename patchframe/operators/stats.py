@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchframe.functions.keys import BANDS
+from patchframe.session import shared_dir
 
 EXACT = "decimal(38,0)"
 STAT_COLUMNS = ["pixels", "mean", "std", "min", "max"]
@@ -185,3 +186,35 @@ def combine_partials_raw(partials: DataFrame, by: list[str]) -> DataFrame:
     return partials.groupBy(*by).agg(
         F.sum("n").alias("n"), F.sum(F.col("s").cast(EXACT)).alias("S"), F.sum(F.col("ss").cast(EXACT)).alias("SS"),
         F.min("mn").alias("min"), F.max("mx").alias("max"))
+
+
+def cohort_image_stats(images: DataFrame, membership: DataFrame, z_limit: float = 3.0,
+                       accuracy: int = 10000) -> DataFrame:
+    """Each image's mean and std beside the distribution of image means in each of its cohorts.
+
+    Per (image, cohort): the image's mean and population std over all bands;
+    the cohort's number of images, mean and population std of image means and
+    their approximate quartiles (``approx_percentile`` at ``accuracy``); the
+    image's z-score within the cohort and ``outlier`` when |z| > ``z_limit``.
+    A bright patch in the clear cohort or a dark one in the cloudy cohort
+    stands out as a likely mislabel.
+
+    Pixels are reduced to one row per image once (checkpointed, since two
+    steps read it); cohort statistics use partial aggregation, so a cohort
+    holding most images is merged from bounded partial states. The cohort table
+    has one row per cohort name and is broadcast.
+    """
+    members = membership.select("image_prefix", "cohort").distinct()
+    per_image = image_stats(images).select("image_prefix", "mean", "std")
+    tagged = per_image.join(members, "image_prefix")
+    shared_dir(images.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    q = F.percentile_approx("mean", [0.25, 0.5, 0.75], accuracy)
+    cohorts = tagged.groupBy("cohort").agg(
+        F.count("*").alias("cohort_images"), F.avg("mean").alias("cohort_mean"),
+        F.stddev_pop("mean").alias("cohort_std"), q.alias("_q"))
+    z = F.when(F.col("cohort_std") > 0, (F.col("mean") - F.col("cohort_mean")) / F.col("cohort_std"))
+    return tagged.join(F.broadcast(cohorts), "cohort").select(
+        "image_prefix", "cohort", "mean", "std", "cohort_images", "cohort_mean", "cohort_std",
+        F.col("_q")[0].alias("cohort_q1"), F.col("_q")[1].alias("cohort_median"), F.col("_q")[2].alias("cohort_q3"),
+        z.alias("z"), F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("outlier"))

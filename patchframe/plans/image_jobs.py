@@ -94,13 +94,23 @@ def cohort_membership(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Every cohort but 'all' requires a catalog row, so an image without one is only in 'all'.
     """
+    catalog = catalog_of(spark, source_dir).select("image_prefix")
+    sets = manifest_keys(spark, source_dir).select("image_prefix", F.col("set").alias("cohort")) \
+        .join(catalog, "image_prefix", "left_semi")
+    return flag_membership(spark, source_dir).unionByName(sets)
+
+
+def flag_membership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(image_prefix, cohort) of catalog patches: 'cloud' or 'no_cloud', and 'snow' for snowy ones."""
     catalog = catalog_of(spark, source_dir).select("image_prefix", "has_cloud_and_shadow", "has_snow")
-    flagged = catalog.select("image_prefix", F.explode(F.array(
+    return catalog.select("image_prefix", F.explode(F.array(
         F.when(F.col("has_cloud_and_shadow") == 1, F.lit("cloud")).otherwise(F.lit("no_cloud")),
         F.when(F.col("has_snow") == 1, F.lit("snow")))).alias("cohort")).where("cohort is not null")
-    sets = manifest_keys(spark, source_dir).select("image_prefix", F.col("set").alias("cohort")) \
-        .join(catalog.select("image_prefix"), "image_prefix", "left_semi")
-    return flagged.unionByName(sets)
+
+
+def cohort_image_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per image: its mean and std beside the spread of image means in its cloud, clear or snow cohort."""
+    return S.cohort_image_stats(images_of(spark, source_dir), flag_membership(spark, source_dir))
 
 
 def _with_all(images: DataFrame, membership: DataFrame) -> DataFrame:

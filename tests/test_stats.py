@@ -84,3 +84,32 @@ def test_batch_profile_matches_numpy(spark):
     r = got[(0, 0)]
     assert r["size"] == 2 and abs(r["mean"] - both.mean()) < 1e-9 and abs(r["std"] - both.std()) < 1e-9
     assert (r["min"], r["max"]) == (0, 111) and got[(1, 0)]["size"] == 1 and got[(0, 1)]["min"] == 65000
+
+
+def test_cohort_image_stats_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    arrays = [rng.integers(0, 65536, size=(3, 4, 3)) for _ in range(9)]
+    arrays.append(np.full((3, 4, 3), 65535))  # a saturated image
+    images = _images(spark, arrays, 3, 4)
+    member_rows = [(f"p{i}", "cloud" if i % 2 else "no_cloud") for i in range(10)]
+    member_rows += [("p0", "snow"), ("p3", "snow"), ("p3", "snow"), ("p8", "flat")]
+    members = spark.createDataFrame(member_rows, "image_prefix string, cohort string")
+    got = {(r["image_prefix"], r["cohort"]): r for r in S.cohort_image_stats(images, members, 1.0).collect()}
+    assert len(got) == 13
+    means = {f"p{i}": a.mean() for i, a in enumerate(arrays)}
+    for cohort in ("cloud", "no_cloud", "snow", "flat"):
+        keys = sorted({k for k, c in member_rows if c == cohort})
+        m = np.array([means[k] for k in keys])
+        srt = np.sort(m)
+        for k in keys:
+            r = got[(k, cohort)]
+            assert np.isclose(r["mean"], means[k]) and np.isclose(r["std"], arrays[int(k[1:])].std())
+            assert r["cohort_images"] == len(keys)
+            assert np.isclose(r["cohort_mean"], m.mean()) and np.isclose(r["cohort_std"], m.std())
+            for col, p in (("cohort_q1", 0.25), ("cohort_median", 0.5), ("cohort_q3", 0.75)):
+                assert np.isclose(r[col], srt[int(np.ceil(p * len(srt))) - 1])
+            if m.std() > 0:
+                z = (means[k] - m.mean()) / m.std()
+                assert np.isclose(r["z"], z) and r["outlier"] == (abs(z) > 1.0)
+            else:
+                assert r["z"] is None and r["outlier"] is False
