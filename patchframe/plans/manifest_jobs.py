@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patchframe.operators import manifest as M
 from patchframe.operators import sampling as Smp
 from patchframe.operators.batches import assign_batches, epoch_shuffle, random_augment_params
+from patchframe.operators.audit import filter_cohort
 from patchframe.plans.catalog_jobs import CATALOG_SQL, catalog_of
 from patchframe.plans.image_jobs import SMALL_MANIFEST, images_of
 from patchframe.plans.stages import materialized
@@ -81,8 +82,9 @@ def augment_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def manifest_originals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the large augmented manifest that are original images, repeats kept."""
-    rows = read_table(spark, source_dir, "manifest_rows").where(F.col("manifest") == LARGE_MANIFEST)
-    return M.filter_originals(rows).select("set", "gcs_uri", "label")
+    rows = filter_cohort(read_table(spark, source_dir, "manifest_rows"), F.col("manifest") == LARGE_MANIFEST,
+                         ["set", "gcs_uri", "label"])
+    return M.filter_originals(rows)
 
 
 def split_class_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def unseen_patches_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patches_by_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog rows for each row of the small manifest; missing keys are written with their counts."""
-    rows = read_table(spark, source_dir, "manifest_rows").where(F.col("manifest") == SMALL_MANIFEST)
+    rows = filter_cohort(read_table(spark, source_dir, "manifest_rows"), F.col("manifest") == SMALL_MANIFEST)
     attached, missing = M.attach_split(rows, catalog_of(spark, source_dir))
     missing.write.mode("overwrite").parquet(work_path(spark, source_dir, "patches_by_split_missing"))
     return attached
