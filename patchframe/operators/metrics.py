@@ -156,7 +156,8 @@ def score_histogram(scores: DataFrame, by: list[str] = GROUP, bins: int = 10) ->
     b0 = F.least(F.floor((p - lo) / w) + 1, F.lit(bins)).cast("int")
     edge = lambda b: lo + (b - 1) * w
     b1 = F.when((b0 > 1) & (p < edge(b0)), b0 - 1).when((b0 < bins) & (p >= edge(b0 + 1)), b0 + 1).otherwise(b0)
-    counted = clean.join(rng, by).groupBy(*by, b1.alias("bin")).agg(F.count("*").alias("n"))
+    # one range row per group: broadcast, so a model holding most scores is not sent to one reducer
+    counted = clean.join(F.broadcast(rng), by).groupBy(*by, b1.alias("bin")).agg(F.count("*").alias("n"))
     grid = rng.select(*by, "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counted, [*by, "bin"], "left").select(
         *by, "bin", (lo + (F.col("bin") - 1) * w).alias("lower"),
