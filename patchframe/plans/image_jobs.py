@@ -44,13 +44,10 @@ def image_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stack_patch_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode and stack every patch; write the image table (zstd Parquet) and its quarantine.
 
-    The stacked rows are written once and both outputs are read from that
-    write, so the rasters are decoded a single time.
+    Both outputs are read from the shared stacking stage, so the rasters are
+    decoded once per version of the band files, also across jobs.
     """
-    staged = work_path(spark, source_dir, "images_staged")
-    stack_images_with_reasons(read_table(spark, source_dir, "band_files")).write.mode("overwrite") \
-        .option("compression", "zstd").parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = image_rows_of(spark, source_dir)
     out = work_path(spark, source_dir, "images")
     rows.where("reason is null").drop("reason").write.mode("overwrite").option("compression", "zstd").parquet(out)
     rows.where("reason is not null").select("image_prefix", "reason").write.mode("overwrite") \
