@@ -44,3 +44,13 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(scores)
     assert "PushedFilters: [IsNotNull(model), EqualTo(model,x)]" in plan
     assert re.search(r"ReadSchema: struct<model:string,label:int,probability:double>", plan)
+
+
+def test_stacking_shuffles_once_and_histogram_broadcasts_ranges(spark, sf001):
+    from patchframe.sources.rasters import stack_images_with_reasons
+    stack = _plan(stack_images_with_reasons(read_table(spark, sf001, "band_files")))
+    assert stack.count("Exchange hashpartitioning") == 1, stack
+    assert "FlatMapGroupsInPandas" not in stack and "MapInArrow" in stack
+    hist = Mt.score_histogram(read_table(spark, sf001, "model_scores"))
+    hist.collect()
+    assert "BroadcastHashJoin" in _plan(hist)
