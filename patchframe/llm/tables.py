@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchframe.session import shared_dir
 
@@ -23,3 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/patchframe/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of a few numbers each for broadcast if they are at most BROADCAST_ROWS.
+
+    Beyond that the join shuffles both sides; results are the same.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

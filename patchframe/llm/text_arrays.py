@@ -9,6 +9,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 4 << 20
+BLOCK_ROWS = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -29,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Consecutive rows as (first row, UTF-8 bytes, offsets), each block about ``limit`` bytes or one long text.
+    """Consecutive rows as (first row, UTF-8 bytes, offsets), each block of about ``limit`` bytes or one long text, and BLOCK_ROWS rows.
 
     Null texts count as empty.
     """
@@ -40,6 +41,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(last, first + BLOCK_ROWS)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -93,3 +95,16 @@ def shingles(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
         present = at + k < end
         total[present] += hashes[at[present] + k] * _PLACES[k]
     return mix(total), firsts
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct 48-bit shingle hashes of every row in ascending order, and each row's first one, plus the end."""
+    hashes, firsts = shingles(*words(data, offsets))
+    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(firsts))
+    keys = np.sort((row << np.uint64(48)) | (hashes >> np.uint64(16)))
+    if len(keys):
+        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+    rows = np.searchsorted(keys, np.arange(len(offsets), dtype=np.uint64) << np.uint64(48))
+    if len(offsets) - 1 == BLOCK_ROWS:
+        rows[-1] = len(keys)
+    return (keys & np.uint64((1 << 48) - 1)).astype(np.int64), rows
