@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.llm.tables import read_table, stored
+from patchframe.llm.tables import read_table, row_id, stored
 
 CUT_CLASSES = 4
 
@@ -47,9 +47,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     Null texts stay null; rows that repeat as a whole count as one document and end
     up equal; single lines always stay; with all lines removed the text is empty.
     """
-    # two independent hashes name a row even where keys are null or repeat
-    row_id = F.struct(F.xxhash64(key, text).alias("a"), F.xxhash64(text, key).alias("b"))
-    rows = docs.select(F.struct("*").alias("row"), row_id.alias("id"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), row_id(key, text).alias("id"), F.col(key).alias("key"),
+                       F.col(text).alias("text"))
     chunks = stored(line_chunks(rows.select(F.struct("key", "id").alias("id"), "text")), "line-chunks")
     place = F.struct("id", "first")
     repeated = (chunks.groupBy("hash").agg(F.min(place).alias("keeper"), F.max(place).alias("other"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchframe.session import shared_dir
@@ -35,3 +35,8 @@ def sized(rows: DataFrame) -> DataFrame:
     Beyond that the join shuffles both sides; results are the same.
     """
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def row_id(key: str, text: str) -> Column:
+    """Two independent hashes that name a row also where keys are null or repeat; equal rows have equal ids."""
+    return F.struct(F.xxhash64(key, text).alias("a"), F.xxhash64(text, key).alias("b"))
