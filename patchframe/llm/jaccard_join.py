@@ -5,9 +5,9 @@ region of all documents that could be close to it; inside the region, distances
 to pivots tell which documents can have no further partner and need no comparison
 of their own. The others become pivots in turn until none is left.
 
-Two documents can only be linked if they share one of their smallest shingle
-hashes, so a region holds just the documents that share such a hash with its
-pivot, and every linked pair meets in some region.
+Linked documents share several of their smallest shingle hashes. Documents that
+share too few with all others have no partner. A region holds the remaining ones
+that share such a hash with its pivot, so every linked pair meets in some region.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchframe.llm.components import connected_components
@@ -32,11 +32,16 @@ def _arrow_lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
         pa.list_(pa.int64()))
 
 
+def common_hashes(n):
+    """How many of their smallest shingle hashes linked sets share, if the smaller has n shingles."""
+    return 1 + n // 20
+
+
 def shingle_signatures(docs: DataFrame, percent: int = PERCENT, whole: bool = False) -> DataFrame:
     """Per row (key, text): n, its number of distinct shingles, ``same``, equal for equal sets, and ``smallest``.
 
     ``smallest`` holds as many of the smallest shingle hashes as a set can lack and
-    still be linked, plus one; with ``whole`` it holds all.
+    still be linked, plus those it must then have in common; with ``whole`` it holds all.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,7 +53,7 @@ def shingle_signatures(docs: DataFrame, percent: int = PERCENT, whole: bool = Fa
                 same = mix(sums[rows[1:]] - sums[rows[:-1]]).view(np.int64)
                 if not whole:
                     row = np.repeat(np.arange(len(n)), n)
-                    wanted = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+                    wanted = np.minimum(n, n - (percent * n + 99) // 100 + common_hashes(n))
                     hashes = hashes[np.arange(len(hashes)) - rows[row] < wanted[row]]
                     rows = np.concatenate(([0], np.cumsum(wanted)))
                 yield pa.RecordBatch.from_arrays(
@@ -118,20 +123,33 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     classes = stored(signed.filter("n > 0").groupBy("same").agg(F.min("key").alias("key")).dropna(), "equal-sets")
 
     hashes = (signed.join(classes.select("key"), "key", "left_semi")
-              .select("same", F.explode("smallest").alias("hash")).repartition("hash"))
+              .select("same", "n", F.explode("smallest").alias("hash")).repartition("hash"))
     pivots = hashes.groupBy("hash").agg(F.min("same").alias("pivot"), F.max("same").alias("last")).filter("pivot != last")
-    members = stored(hashes.join(pivots, "hash").select("pivot", "same").distinct(), "region-members")
-
-    parts = members.groupBy("pivot").agg(F.ceil(F.count("*") / region_sets).cast("int").alias("parts"))
+    shared = stored(hashes.join(pivots, "hash").groupBy("pivot", "same", "n").agg(F.count("*").alias("hashes")),
+                    "shared-hashes")
+    # the smaller of two linked sets has at least this many shingles
+    smaller = F.ceil(F.col("n") * percent / 100)
+    paired = (shared.groupBy("same", "n").agg(F.sum("hashes").alias("hashes"))
+              .filter(F.col("hashes") >= 1 + F.floor(smaller / 20)).select("same"))
+    # Linked sets have so many hashes in common that each can stay out of the regions it
+    # has least to do with, as long as both together miss fewer hashes than they share.
+    spare = F.floor(F.col("n") * percent / (20 * (100 + percent)))
+    least_first = Window.partitionBy("same").orderBy("hashes", "pivot").rowsBetween(Window.unboundedPreceding, 0)
+    members = stored(shared.join(paired, "same").withColumn("missed", F.sum("hashes").over(least_first))
+                     .filter(F.col("missed") > spare).select("pivot", "same"), "region-members")
+
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("sets")).filter("sets > 1")
+    parts = sizes.select("pivot", F.ceil(F.col("sets") / region_sets).cast("int").alias("parts"))
     blocks = max(1, members.count() // region_sets)
     part, other = F.pmod(F.xxhash64("same"), F.col("parts")), F.col("other")
     placed = members.join(parts, "pivot").withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "same", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("pivot"), F.lit(blocks)))
         .otherwise(F.xxhash64("pivot", F.least(part, other), F.greatest(part, other))).alias("block")).distinct()
+    placed = stored(placed, "region-blocks")
 
-    wanted = classes.join(members.select("same").distinct(), "same", "left_semi").select("key")
+    wanted = classes.join(placed, "same", "left_semi").select("key")
     texts = rows.join(sized(stored(wanted, "region-keys")), "key", "left_semi")
-    sets = shingle_signatures(texts, percent, whole=True).select("same", "smallest").dropDuplicates(["same"])
+    sets = shingle_signatures(texts, percent, whole=True).select("same", "smallest")
 
     def link(block: pa.Table) -> pa.Table:
         ids = np.asarray(block.column("same"))
