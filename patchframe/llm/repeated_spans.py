@@ -128,7 +128,7 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
                                                  ["id", "first", "last", "anchor", "content"])
 
     cuts = "id struct<a:long,b:long>, first long, last long, anchor long, content long"
-    runs = stored(rows.select("id", "text").mapInArrow(cut, cuts), "window-runs").repartition("anchor")
+    runs = stored(rows.select("id", "text").mapInArrow(cut, cuts), "window-runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("places"),
                                          (F.min("content") != F.max("content")).alias("mixed")).filter("places > 1")
     shared = stored(runs.join(anchors.select("anchor", "mixed"), "anchor"), "repeated-anchors")
