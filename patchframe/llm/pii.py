@@ -146,7 +146,8 @@ def fit_span_classifier(patterns: pd.DataFrame, steps: int = 2000) -> np.ndarray
     return 1 / (1 + np.exp(-inputs @ slopes))
 
 
-SPAN = StructType.fromDDL("kind string, start int, end int, votes string, base boolean")
+SPAN = (StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("votes", "string")
+        .add("base", "boolean"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
