@@ -61,7 +61,7 @@ def extend_manifest(old: DataFrame, catalog: DataFrame, imaged: DataFrame, root:
     is rebuilt below ``root``.
     """
     flags = catalog.select("image_prefix", CLOUD)
-    old_one = old.groupBy("image_prefix").agg(F.min(F.struct("set", "label")).alias("r")) \
+    old_one = old.groupBy("image_prefix").agg(F.min(F.struct("set", F.col("label").isNull().alias("unlabelled"), "label")).alias("r")) \
         .select("image_prefix", "r.set", "r.label")
     kept = old_one.join(flags, "image_prefix")
     dropped = old.join(flags, "image_prefix", "left_anti")

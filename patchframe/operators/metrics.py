@@ -150,12 +150,14 @@ def score_histogram(scores: DataFrame, by: list[str] = GROUP, bins: int = 10) ->
     clean = scores.distinct().where(F.col("probability").isNotNull() & ~F.isnan(F.col("probability")))
     rng = clean.groupBy(*by).agg(F.min("probability").alias("lo0"), F.max("probability").alias("hi0"))
     rng = rng.select(*by, F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-                     F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
+                     F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+                     (F.col("lo0") == F.col("hi0")).alias("single"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     p, lo, w = F.col("probability"), F.col("lo"), F.col("w")
     b0 = F.least(F.floor((p - lo) / w) + 1, F.lit(bins)).cast("int")
     edge = lambda b: lo + (b - 1) * w
     b1 = F.when((b0 > 1) & (p < edge(b0)), b0 - 1).when((b0 < bins) & (p >= edge(b0 + 1)), b0 + 1).otherwise(b0)
+    b1 = F.when(F.col("single"), bins // 2 + 1).otherwise(b1)  # rounding could put the one score a bin lower
     # one range row per group: broadcast, so a model holding most scores is not sent to one reducer
     counted = clean.join(F.broadcast(rng), by).groupBy(*by, b1.alias("bin")).agg(F.count("*").alias("n"))
     grid = rng.select(*by, "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -247,7 +249,7 @@ def score_drift(scores: DataFrame, bins: int = 10) -> DataFrame:
     cells = cells.checkpoint(eager=True)
     weeks = cells.groupBy("model", "week").agg(
         F.sum("n").alias("n_scores"), (F.sum("s") / F.sum("n")).alias("mean_probability"),
-        (F.sum("pos") / F.sum("labelled")).alias("positive_share"))
+        F.try_divide(F.sum("pos"), F.sum("labelled")).alias("positive_share"))
     per_bin = cells.groupBy("model", "bin").agg(F.sum("n").alias("m"))
     models = cells.groupBy("model").agg(F.sum("n").alias("total"), (F.sum("s") / F.sum("n")).alias("model_mean"))
     grid = weeks.select("model", "week", "n_scores", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -99,7 +99,7 @@ def sample_with_replacement(df: DataFrame, n: int, spark, key: str = "image_pref
     ranked = rank_by_key(df.select(key), key)
     draws = spark.range(n).select(F.col("id").cast("int").alias("draw")).withColumn(
         "position", F.floor(u(F.col("draw"), salt) * total).cast("bigint"))
-    return draws.join(F.broadcast(ranked) if total <= n else ranked, "position").select("draw", key)
+    return draws.join(ranked, "position").select("draw", key)
 
 
 def split_by_u(key: Column, salt: str = "split", train: float = 0.8, validation: float = 0.9) -> Column:

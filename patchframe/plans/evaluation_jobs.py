@@ -9,7 +9,7 @@ from patchframe.operators import experiments as X
 from patchframe.operators import metrics as Mt
 from patchframe.operators import serving as Sv
 from patchframe.operators.audit import audit_nulls
-from patchframe.session import work_path
+from patchframe.session import shared_dir, work_path
 from patchframe.sources.tables import read_table
 
 SCORE_COLUMNS = ["model", "set", "image_prefix", "label", "probability", "scored_at"]
@@ -71,6 +71,7 @@ def evaluate_models_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Dynamic partition overwrite replaces only the experiments being written.
     """
+    shared_dir(spark)
     records = Mt.evaluation_records(_scores(spark, source_dir)).checkpoint(eager=True)
     out = work_path(spark, source_dir, "evaluation_records")
     records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

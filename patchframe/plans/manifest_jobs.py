@@ -14,7 +14,7 @@ from patchframe.operators.audit import filter_cohort
 from patchframe.plans.catalog_jobs import CATALOG_SQL, catalog_of
 from patchframe.plans.image_jobs import SMALL_MANIFEST, images_of
 from patchframe.plans.stages import materialized
-from patchframe.session import work_path
+from patchframe.session import shared_dir, work_path
 from patchframe.sources.tables import read_table
 
 BUCKET = "gs://example-patch-bucket"
@@ -61,6 +61,7 @@ def extend_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     extended, dropped = M.extend_manifest(old, catalog_of(spark, source_dir), imaged_keys(spark, source_dir),
                                           PNG_ROOT_ALL)
     dropped.write.mode("overwrite").parquet(work_path(spark, source_dir, "extend_manifest_dropped"))
+    shared_dir(spark)
     extended = extended.checkpoint(eager=True)
     write_manifest_csv(extended, work_path(spark, source_dir, "extended_manifest_csv"))
     _write_checks(spark, source_dir, "extend_manifest", M.manifest_checks(extended))
@@ -70,6 +71,7 @@ def extend_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def augment_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four rows per TRAIN and VALIDATION patch of the small manifest, one per TEST patch."""
     old = M.old_manifest_rows(read_table(spark, source_dir, "manifest_rows"), SMALL_MANIFEST)
+    shared_dir(spark)
     augmented = M.augment_manifest(old, PNG_ROOT_AUGMENTED).checkpoint(eager=True)
     write_manifest_csv(augmented, work_path(spark, source_dir, "augmented_manifest_csv"))
     counts = old.agg(F.count_if(F.col("set").isin("TRAIN", "VALIDATION")).alias("tv"),

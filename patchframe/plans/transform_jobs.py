@@ -10,6 +10,7 @@ from patchframe.functions.keys import BANDS
 from patchframe.operators import images as Im
 from patchframe.operators.stats import band_stats
 from patchframe.plans.image_jobs import images_of, training_band_stats_job
+from patchframe.plans.stages import source_signature
 from patchframe.session import work_path
 from patchframe.sources import files as Fl
 from patchframe.sources.tables import read_table
@@ -118,7 +119,7 @@ def map_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def npy_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one NPY file per image and read the files back to image rows."""
-    root = work_path(spark, source_dir, "npy_files")
+    root = work_path(spark, source_dir, f"npy_files/{source_signature(spark, source_dir, ['band_files'])}")
     report = write_files(Fl.npy_files(images_of(spark, source_dir)), root)
     report.write.mode("overwrite").parquet(work_path(spark, source_dir, "npy_files_report"))
     return Fl.read_npy_images(spark, root).where("reason is null").select("image_prefix", "height", "width",
@@ -127,7 +128,7 @@ def npy_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def png16_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one 16-bit PNG per image and read the files back to image rows."""
-    root = work_path(spark, source_dir, "png_files")
+    root = work_path(spark, source_dir, f"png_files/{source_signature(spark, source_dir, ['band_files'])}")
     report = write_files(Fl.png16_files(images_of(spark, source_dir)), root)
     report.write.mode("overwrite").parquet(work_path(spark, source_dir, "png_files_report"))
     return Fl.read_png16_images(spark, root).where("reason is null").select("image_prefix", "height", "width",

@@ -59,7 +59,7 @@ def decode_tiff_u16(data: bytes) -> tuple[int, int, np.ndarray]:
         entry = data[ifd + 2 + 12 * i: ifd + 14 + 12 * i]
         tag, typ, n = struct.unpack(end + "HHI", entry[:8])
         size = TIFF_TYPE_SIZES.get(typ)
-        if size is None or typ not in (1, 3, 4):
+        if size is None or typ not in (1, 3, 4) or n == 0:
             continue
         total = size * n
         raw = entry[8:8 + total] if total <= 4 else _slice(data, struct.unpack(end + "I", entry[8:12])[0], total)

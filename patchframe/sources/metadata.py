@@ -23,13 +23,13 @@ LABELS_ONLY = T.StructType([T.StructField("labels", T.ArrayType(T.StringType()))
 
 
 def json_object_ok(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (single or multi-line)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole ``text`` is a JSON object (single or multi-line)."""
+    return F.json_object_keys(text).isNotNull() & F.regexp_like(text, F.lit(r"\}\s*\z"))
 
 
 def utc_time(text: Column, pattern: str) -> Column:
-    """Parse a wall-clock text as UTC, whatever the session time zone is."""
-    return F.to_timestamp(F.concat(text, F.lit(" +0000")), pattern + " Z")
+    """Parse a wall-clock text as UTC, whatever the session time zone is; null when it has another form."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
 def parse_patch_metadata(metadata: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_archives_unpack_every_member(spark, tmp_path):
 
 def test_catalog_csv_both_layouts(spark, tmp_path, sf001):
     catalog = catalog_of(spark, sf001)
-    write_catalog_csv(catalog, str(tmp_path / "new"), shards=3)
+    write_catalog_csv(catalog.repartition(3), str(tmp_path / "new"))
     back = read_catalog_csv(spark, str(tmp_path / "new"))
     assert _same(back.select(*catalog.columns), catalog)
     # Made-up rows in the older layout: unnamed index column, single-quoted list literals, 1x44 matrix.
