@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patchframe.functions.labels import (binarize_labels, label_hash_ordered, label_hash_sorted,
                                          normalize_labels)
 from patchframe.sources.flags import flags_by_key, flag_lines
-from patchframe.sources.metadata import latest_labels
+from patchframe.sources.metadata import latest_labels, utc_time
 
 CATALOG_COLUMNS = ["image_prefix", "labels", "labels_sha256_hexdigest", "binarized_labels", "has_snow",
                    "has_cloud_and_shadow", "has_snow_target", "has_cloud_and_shadow_target"]
@@ -59,7 +59,7 @@ def build_catalog_from_latest(latest: DataFrame, flag_list_lines: DataFrame) ->
     catalog = flag_patches(patches, flags_by_key(flag_list_lines)).select(*CATALOG_COLUMNS)
     quarantine = latest.where(F.col("labels").isNull()).select(
         "file_path", "image_prefix", "modified_at",
-        F.lit("latest version is not a JSON object with a labels array").alias("reason"))
+        F.lit("latest version is not a JSON object with a labels array of strings").alias("reason"))
     listed = (flag_lines(flag_list_lines).groupBy("list_name", "image_prefix")
               .agg(F.count("*").alias("occurrences")))
     report = (listed.join(good.select("image_prefix", F.lit(True).alias("matched")), "image_prefix", "left")
@@ -89,3 +89,25 @@ def label_hash_catalog(metadata: DataFrame) -> DataFrame:
     latest = latest_labels(metadata).where(F.col("labels").isNotNull())
     return latest.select("labels", F.col("file_path").alias("filename"), "image_prefix",
                          label_hash_sorted(F.col("labels")).alias("label_hash"))
+
+
+def acquisition_report(catalog: DataFrame, images: DataFrame) -> DataFrame:
+    """Per satellite acquisition: catalogued, imaged, cloudy, snowy and clear patches.
+
+    The acquisition is the first three '_' fields of the patch key; the third
+    holds its time. Only keys and flags are read, and both sides are counted
+    in one aggregate after a join on the patch key.
+    """
+    flags = catalog.select("image_prefix", "has_snow", "has_cloud_and_shadow", F.lit(True).alias("catalogued"))
+    rows = flags.join(images.select("image_prefix", F.lit(True).alias("has_image")), "image_prefix", "full")
+    clear = F.col("catalogued") & (F.col("has_snow") == 0) & (F.col("has_cloud_and_shadow") == 0)
+    counted = rows.groupBy(F.substring_index("image_prefix", "_", 3).alias("product")).agg(
+        F.count("catalogued").alias("patches"), F.count("has_image").alias("imaged"),
+        F.count_if(F.col("has_cloud_and_shadow") == 1).alias("cloudy"),
+        F.count_if(F.col("has_snow") == 1).alias("snowy"), F.count_if(clear).alias("clear"),
+        F.count_if(clear & F.col("has_image")).alias("clear_imaged"))
+    time = F.split_part("product", F.lit("_"), F.lit(3))
+    return counted.select(
+        "product", F.when(F.length(time) == 15, utc_time(time, "yyyyMMdd'T'HHmmss")).alias("acquired_at"),
+        "patches", "imaged", "cloudy", "snowy", "clear", "clear_imaged",
+        F.try_divide("clear", "patches").alias("clear_share"))

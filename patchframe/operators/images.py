@@ -22,10 +22,10 @@ C = 3
 OUT_BATCH_ROWS = 16
 
 
-def band_values(stats: DataFrame, column: str, bands: Sequence[str]) -> list[float | None]:
-    """One statistic per band from a per-band statistics table (a few rows, collected)."""
-    got = {r["band"]: r[column] for r in stats.select("band", column).collect()}
-    return [got.get(b) for b in bands]
+def band_columns(stats: DataFrame, columns: Sequence[str], bands: Sequence[str]) -> tuple[list, ...]:
+    """Each statistic as one value per band (None if missing), from one read of the per-band table."""
+    got = {r["band"]: r for r in stats.select("band", *columns).collect()}
+    return tuple([got[b][c] if b in got else None for b in bands] for c in columns)
 
 
 def flatten_features(images: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ precision-recall curve needs descending cumulative counts per group; they are
 computed over distinct scores, bucketed by score range, so even a model that
 holds most rows never lands in one task: buckets are totalled, offsets are
 prefix-summed over the bounded bucket table, and each bucket finishes its own
-running sum.
+running sum. Buckets narrow towards 0 and 1, where confident models put most
+of their scores.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchframe.functions.arrays import array_envelope
+from patchframe.functions.labels import MULTI_HOT_ORDER
 from patchframe.session import shared_dir
 
 GROUP = ["model", "set"]
 EPS = 1e-7
-SCORE_BUCKETS = 1024
+BUCKETS_PER_E_FOLD = 64
+SMALLEST_DISTANCE = 1e-30  # scores nearer to 0 or 1 than this share the outermost bucket
 
 
 def clean_scores(scores: DataFrame) -> DataFrame:
@@ -90,6 +93,13 @@ def confusion_matrix(scores: DataFrame, by: list[str] = GROUP, t: float = 0.5) -
         "error_rate")
 
 
+def score_bucket(p: Column) -> Column:
+    """Bucket number that never falls as ``p`` grows; widths shrink in proportion to the distance from 0 or 1."""
+    def scaled(distance: Column) -> Column:
+        return F.floor(F.ln(F.greatest(distance, F.lit(SMALLEST_DISTANCE))) * BUCKETS_PER_E_FOLD)
+    return F.when(p <= 0.5, scaled(p)).otherwise(-scaled(1 - p)).cast("int")
+
+
 def score_counts(scores: DataFrame, by: list[str] = GROUP) -> DataFrame:
     """(group, threshold, pos, rows) per distinct score, with the descending cumulative counts.
 
@@ -98,8 +108,7 @@ def score_counts(scores: DataFrame, by: list[str] = GROUP) -> DataFrame:
     """
     per_score = clean_scores(scores).groupBy(*by, F.col("probability").alias("threshold")).agg(
         F.sum("label").alias("pos"), F.count("*").alias("rows"))
-    b = F.least(F.greatest(F.floor(F.col("threshold") * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1))
-    x = per_score.withColumn("_b", b.cast("int"))
+    x = per_score.withColumn("_b", score_bucket(F.col("threshold")))
     totals = x.groupBy(*by, "_b").agg(F.sum("pos").alias("_bpos"), F.sum("rows").alias("_brows"))
     above = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -190,6 +199,66 @@ def compare_models(scores: DataFrame, model: str = "model") -> DataFrame:
         .orderBy(F.col("accuracy_valid").desc_nulls_last(), F.col(model))
 
 
+def choose_threshold(scores: DataFrame, min_threshold: float = 0.25) -> DataFrame:
+    """Per model: the VALIDATION score with the highest F1, with precision and recall there on both held-out sets.
+
+    Only scores strictly above ``min_threshold`` are candidates; ties go to the
+    higher one. A model without a candidate or without positive VALIDATION rows
+    gets nulls.
+    """
+    clean = clean_scores(scores)
+    counts = score_counts(clean.where(F.col("set") == "VALIDATION"), ["model"]) \
+        .where((F.col("threshold") > min_threshold) & (F.col("positives") > 0))
+    f1 = 2 * F.col("tp") / (F.col("pp") + F.col("positives"))
+    best = counts.groupBy("model").agg(
+        F.max_by(F.struct("threshold", "tp", "pp", "positives"), F.struct(f1, "threshold")).alias("v")) \
+        .select("model", "v.*")
+    test = clean.where(F.col("set") == "TEST").join(best.select("model", "threshold"), "model")
+    hit = F.col("probability") >= F.col("threshold")
+    on_test = test.groupBy("model").agg(F.count_if(hit & (F.col("label") == 1)).alias("test_tp"),
+                                        F.count_if(hit).alias("test_pp"),
+                                        F.count_if(F.col("label") == 1).alias("test_positives"))
+    return (clean.select("model").distinct().join(best, "model", "left").join(on_test, "model", "left")
+            .select("model", "threshold", F.try_divide("tp", "pp").alias("precision_valid"),
+                    F.try_divide("tp", "positives").alias("recall_valid"),
+                    F.try_divide("test_tp", "test_pp").alias("precision_test"),
+                    F.try_divide("test_tp", "test_positives").alias("recall_test")))
+
+
+def mark_leaked(scores: DataFrame) -> DataFrame:
+    """Clean VALIDATION and TEST scores with ``leaked``: the same model also has the patch in its TRAIN rows."""
+    seen = scores.where(F.col("set") == "TRAIN").select("model", "image_prefix").distinct() \
+        .withColumn("leaked", F.lit(True))
+    held = clean_scores(scores).where(F.col("set").isin("VALIDATION", "TEST"))
+    return held.join(seen, ["model", "image_prefix"], "left").fillna(False, ["leaked"])
+
+
+def held_out_leakage(marked: DataFrame) -> DataFrame:
+    """Per model and set: held-out scores, leaked ones, and the accuracy with and without them."""
+    correct = (threshold(F.col("probability")) == F.col("label")).cast("double")
+    return marked.groupBy(*GROUP).agg(
+        F.count("*").alias("n"), F.count_if("leaked").alias("leaked"), F.avg(correct).alias("accuracy"),
+        F.avg(F.when(~F.col("leaked"), correct)).alias("accuracy_clean"))
+
+
+def errors_by_land_cover(scores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """False alarms and missed clouds per model, set and land-cover class of the scored patches.
+
+    A score counts once for each class of its patch. Scores are first counted
+    per patch, so a patch's classes multiply counts, not score rows.
+    """
+    per_patch = clean_scores(scores).groupBy(*GROUP, "image_prefix").agg(*_cells(threshold(F.col("probability"))))
+    names = F.array(*[F.lit(c) for c in MULTI_HOT_ORDER])
+    present = F.filter(F.arrays_zip(names.alias("name"), F.col("binarized_labels").alias("set")),
+                       lambda c: c["set"] == 1)
+    covers = catalog.select("image_prefix", present["name"].alias("covers"))
+    return (per_patch.join(covers, "image_prefix")
+            .select(*GROUP, F.explode("covers").alias("land_cover"), "n", "fp", "fn")
+            .groupBy(*GROUP, "land_cover")
+            .agg(F.sum("n").alias("n"), F.sum("fp").alias("false_positives"), F.sum("fn").alias("false_negatives"))
+            .withColumn("error_rate", (F.col("false_positives") + F.col("false_negatives")) / F.col("n")))
+
+
 def evaluation_records(scores: DataFrame, model: str = "model") -> DataFrame:
     """Per model: accuracies, F1 per set, validation loss and the validation confusion matrix as JSON."""
     clean = clean_scores(scores)

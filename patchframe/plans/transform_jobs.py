@@ -22,17 +22,15 @@ def _images(spark: SparkSession, source_dir: str) -> DataFrame:
     return images_of(spark, source_dir)
 
 
-def _corpus(spark: SparkSession, images: DataFrame) -> tuple[list, list, list, list]:
-    stats = band_stats(images)
-    return (Im.band_values(stats, "mean", BANDS), Im.band_values(stats, "std", BANDS),
-            Im.band_values(stats, "min", BANDS), Im.band_values(stats, "max", BANDS))
+def _corpus(images: DataFrame) -> tuple[list, list, list, list]:
+    """Mean, std, min and max per band over all images, read in one pass."""
+    return Im.band_columns(band_stats(images), ["mean", "std", "min", "max"], BANDS)
 
 
 def standardize_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every image standardized per band with the stored training-set statistics."""
-    stats = training_band_stats_job(spark, source_dir)
-    return Im.standardize(images_of(spark, source_dir), Im.band_values(stats, "mean", BANDS),
-                          Im.band_values(stats, "std", BANDS))
+    means, stds = Im.band_columns(training_band_stats_job(spark, source_dir), ["mean", "std"], BANDS)
+    return Im.standardize(images_of(spark, source_dir), means, stds)
 
 
 def flatten_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def scale_signed_unit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def window_to_uint8_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """8-bit display values through the corpus window [smallest band min, largest band max]."""
     images = _images(spark, source_dir)
-    _, _, mins, maxs = _corpus(spark, images)
+    _, _, mins, maxs = _corpus(images)
     if not [m for m in mins if m is not None]:
         return Im.window_to_uint8(images, 0, 65535)
     return Im.window_to_uint8(images, int(min(m for m in mins if m is not None)),
@@ -87,14 +85,14 @@ def stretch_to_uint8_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def calibrate_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Display calibration of each image to the corpus band moments."""
     images = _images(spark, source_dir)
-    means, stds, _, _ = _corpus(spark, images)
+    means, stds, _, _ = _corpus(images)
     return Im.calibrate(images, means, stds)
 
 
 def sigma_stretch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Display stretch for the two settings (k, scale) = (0.7, 255) and (0.75, 256)."""
     images = _images(spark, source_dir)
-    means, stds, _, _ = _corpus(spark, images)
+    means, stds, _, _ = _corpus(images)
     if None in means:
         means, stds = [0.0] * 3, [1.0] * 3
     return Im.sigma_stretch(images, means, stds, 0.7, 255).unionByName(Im.sigma_stretch(images, means, stds, 0.75, 256))

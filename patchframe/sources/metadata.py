@@ -19,7 +19,8 @@ METADATA_SCHEMA = T.StructType([
     T.StructField("acquisition_date", T.StringType()),
 ])
 
-LABELS_ONLY = T.StructType([T.StructField("labels", T.ArrayType(T.StringType()))])
+LABELS_TEXT = T.StructType([T.StructField("labels", T.StringType())])
+STRING_ARRAY = r'\A\s*\[\s*("[^"\\]*+(\\.[^"\\]*+)*+"\s*(,\s*(?=")|(?=\])))*+\]\s*\z'
 
 
 def json_object_ok(text: Column) -> Column:
@@ -56,6 +57,13 @@ def parse_patch_metadata(metadata: DataFrame) -> DataFrame:
     )
 
 
+def string_labels(content: Column) -> Column:
+    """The ``labels`` of a JSON object when they are an array of strings only, else null."""
+    text = F.from_json(content, LABELS_TEXT).labels
+    good = json_object_ok(content) & F.regexp_like(text, F.lit(STRING_ARRAY))
+    return F.when(good, F.from_json(text, T.ArrayType(T.StringType())))
+
+
 def latest_labels(metadata: DataFrame) -> DataFrame:
     """Latest version of each patch's metadata file, reduced to its labels.
 
@@ -64,13 +72,13 @@ def latest_labels(metadata: DataFrame) -> DataFrame:
     picks the latest version; the result stays partitioned by ``image_prefix``
     so a following join on the key needs no further exchange of this side.
     Columns: image_prefix, file_path, modified_at, labels (null when the latest
-    version is not an object holding a labels array).
+    version is not an object holding a labels array of strings).
     """
     files = metadata.where(~is_junk(F.col("file_path")))
     parsed = files.select(
         parent_dir(F.col("file_path")).alias("image_prefix"),
         "file_path", "modified_at",
-        F.from_json(F.col("content"), LABELS_ONLY).labels.alias("labels"))
+        string_labels(F.col("content")).alias("labels"))
     latest = (parsed.groupBy("image_prefix")
               .agg(F.max_by(F.struct("file_path", "modified_at", "labels"), "modified_at").alias("v")))
     return latest.select("image_prefix", "v.file_path", "v.modified_at", "v.labels")

@@ -5,6 +5,7 @@ import pytest
 from patchframe.plans import catalog_jobs as C
 from patchframe.plans import evaluation_jobs as E
 from patchframe.plans import manifest_jobs as M
+from patchframe.plans import review_jobs as R
 
 from conftest import assert_same_rows, duck
 
@@ -37,6 +38,8 @@ CASES = {
     "score_drift": (E.score_drift_job, E.SCORE_DRIFT_SQL),
     "actual_vs_predicted": (E.actual_vs_predicted_job, E.ACTUAL_VS_PREDICTED_SQL),
     "compare_models": (E.compare_models_job, E.COMPARE_MODELS_SQL),
+    "choose_score_threshold": (R.choose_score_threshold_job, R.CHOOSE_SCORE_THRESHOLD_SQL),
+    "held_out_leakage": (R.held_out_leakage_job, R.HELD_OUT_LEAKAGE_SQL),
     "audit_nulls": (E.audit_nulls_job, E.AUDIT_NULLS_SQL),
     "serving_latency_shares": (E.serving_latency_shares_job, E.SERVING_LATENCY_SHARES_SQL),
 }
