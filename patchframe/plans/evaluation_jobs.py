@@ -10,7 +10,10 @@ from patchframe.operators import metrics as Mt
 from patchframe.operators import serving as Sv
 from patchframe.operators.audit import audit_nulls
 from patchframe.session import shared_dir, work_path
-from patchframe.sources.tables import read_table
+from patchframe.plans.stages import source_signature
+from patchframe.sources.tables import read_table, table_path
+from patchframe.sources.writers import is_folder
+from patchframe.streaming.health import run_health_stream
 
 SCORE_COLUMNS = ["model", "set", "image_prefix", "label", "probability", "scored_at"]
 
@@ -96,6 +99,18 @@ def _records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "experiment_records")
 
 
+def serving_health_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, failures and response times per hour, kept current from the serving log as a stream.
+
+    Files added to the log's folder continue its checkpoint; a log that is one
+    single file starts anew when it is replaced.
+    """
+    source = table_path(source_dir, "serving_log")
+    version = "folder" if is_folder(spark, source) else source_signature(spark, source_dir, ["serving_log"])
+    base = work_path(spark, source_dir, f"serving_health/{version}")
+    return run_health_stream(spark, source, f"{base}/sink", f"{base}/checkpoint")
+
+
 def load_experiment_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed runs of every usable record; skipped records are written with their reason."""
     runs, skipped = X.load_experiment_records(_records(spark, source_dir))
@@ -315,3 +330,12 @@ SELECT request_id, any_value(success) AS success,
        any_value(CASE WHEN request_time = 0 THEN NULL ELSE processing_time * 100.0 / request_time END) AS processing_pct
 FROM serving_log GROUP BY request_id
 """
+
+SERVING_HEALTH_SQL = """
+WITH requests AS (SELECT DISTINCT request_id, logged_at, success, request_time FROM serving_log),
+timed AS (SELECT *, CASE WHEN isnan(request_time) THEN NULL ELSE request_time END AS t FROM requests)
+SELECT date_trunc('hour', logged_at) AS hour, count(*) AS requests, count(*) FILTER (NOT success) AS failures,
+       count(*) FILTER (NOT success) / count(*)::DOUBLE AS failure_rate, avg(t) AS mean_request_time,
+       max(t) AS max_request_time
+FROM timed GROUP BY 1
+"""

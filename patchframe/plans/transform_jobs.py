@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from patchframe.plans.image_jobs import images_of, training_band_stats_job
 from patchframe.plans.stages import source_signature
 from patchframe.session import work_path
 from patchframe.sources import files as Fl
+from patchframe.sources.bundles import image_bundles, read_image_bundles
 from patchframe.sources.tables import read_table
-from patchframe.sources.writers import write_files
+from patchframe.sources.writers import write_files, write_parquet
 
 
 def _images(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,6 +136,14 @@ def png16_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                                                               "bands", "pixels")
 
 
+def read_image_bundles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the images as keyed NPZ bundles, many to a file, and read the bundles back to image rows."""
+    root = work_path(spark, source_dir, f"image_bundles/{uuid.uuid4().hex}")
+    write_parquet(write_files(image_bundles(images_of(spark, source_dir)), f"{root}/files"), f"{root}/report")
+    return read_image_bundles(spark, f"{root}/files").where("reason is null") \
+        .select("image_prefix", "height", "width", "bands", "pixels")
+
+
 def image_table_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the images as a zstd table of per-band blobs and read it back."""
     path = work_path(spark, source_dir, "image_blob_table")
@@ -152,10 +163,15 @@ def audit_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_patch_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy raw patch files into the published layout and report each file; counts per folder are written."""
     plan = Fl.publish_plan(read_table(spark, source_dir, "band_files"), read_table(spark, source_dir, "patch_metadata"))
+    version = source_signature(spark, source_dir, ["band_files", "patch_metadata"])
+    name = F.to_json(F.struct("source_path", "content_type"))
+    out = work_path(spark, source_dir, f"published_report/{version}")
     root = work_path(spark, source_dir, "published")
-    written = write_files(plan.select(F.col("destination").alias("name"), "content"), root)
-    written.write.mode("overwrite").parquet(work_path(spark, source_dir, "published_report"))
-    report = plan.drop("content")
+    written = write_files(plan.select(F.col("destination").alias("name"), "content", name.alias("note")), root)
+    source = F.from_json("note", "source_path string, content_type string")
+    write_parquet(written.select(source["source_path"].alias("source_path"), F.col("name").alias("destination"),
+                                 source["content_type"].alias("content_type"), "bytes"), out)
+    report = spark.read.parquet(out)
     report.groupBy(F.regexp_extract("destination", "^([^/]*)/", 1).alias("folder")).count() \
         .write.mode("overwrite").parquet(work_path(spark, source_dir, "published_counts"))
     return report

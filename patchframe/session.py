@@ -77,7 +77,8 @@ def work_path(spark: SparkSession, source_dir: str, name: str) -> str:
     The same inputs map to the same folder, so a rerun finds the outputs of an
     earlier run (stored statistics, saved models, committed stages).
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    source = source_dir.rstrip("/") if ":" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/patchframe/{tag}/{name}"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patchframe.functions.json_text import is_object
 from patchframe.functions.keys import is_junk, parent_dir
 
 # Declared schema of a metadata file; unknown fields are ignored, absent ones are null.
@@ -23,11 +24,6 @@ LABELS_TEXT = T.StructType([T.StructField("labels", T.StringType())])
 STRING_ARRAY = r'\A\s*\[\s*("[^"\\]*+(\\.[^"\\]*+)*+"\s*(,\s*(?=")|(?=\])))*+\]\s*\z'
 
 
-def json_object_ok(text: Column) -> Column:
-    """True when the whole ``text`` is a JSON object (single or multi-line)."""
-    return F.json_object_keys(text).isNotNull() & F.regexp_like(text, F.lit(r"\}\s*\z"))
-
-
 def utc_time(text: Column, pattern: str) -> Column:
     """Parse a wall-clock text as UTC, whatever the session time zone is; null when it has another form."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
@@ -41,7 +37,7 @@ def parse_patch_metadata(metadata: DataFrame) -> DataFrame:
     ulx, uly, lrx, lry, projection, tile_source, acquisition_date.
     """
     files = metadata.where(~is_junk(F.col("file_path"))).dropDuplicates(["file_path", "modified_at"])
-    valid = json_object_ok(F.col("content"))
+    valid = is_object(F.col("content"))
     parsed = F.from_json(F.col("content"), METADATA_SCHEMA)
     def keep(c: Column) -> Column:
         return F.when(valid, c)
@@ -60,7 +56,7 @@ def parse_patch_metadata(metadata: DataFrame) -> DataFrame:
 def string_labels(content: Column) -> Column:
     """The ``labels`` of a JSON object when they are an array of strings only, else null."""
     text = F.from_json(content, LABELS_TEXT).labels
-    good = json_object_ok(content) & F.regexp_like(text, F.lit(STRING_ARRAY))
+    good = is_object(content) & F.regexp_like(text, F.lit(STRING_ARRAY))
     return F.when(good, F.from_json(text, T.ArrayType(T.StringType())))
 
 

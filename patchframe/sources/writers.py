@@ -12,11 +12,12 @@ import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILE_REPORT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("destination", T.StringType()),
-    T.StructField("bytes", T.LongType()),
+    T.StructField("bytes", T.LongType()), T.StructField("note", T.StringType()),
 ])
 
 
@@ -36,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None):
     writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
@@ -75,15 +81,19 @@ def _write_batches(root: str):
                 dests.append(dest)
                 sizes.append(len(content))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cols["name"], pa.string()), pa.array(dests, pa.string()), pa.array(sizes, pa.int64())],
-                names=["name", "destination", "bytes"])
+                [pa.array(cols["name"], pa.string()), pa.array(dests, pa.string()), pa.array(sizes, pa.int64()),
+                 pa.array(cols["note"], pa.string())], names=FILE_REPORT_SCHEMA.fieldNames())
     return run
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each (name, content) row as the file ``root/name``; returns a lazy report per file.
 
-    The report must be consumed (for example written or counted) for the files
-    to be written; the caller decides when.
+    An optional text column ``note`` travels into the report, so facts about a
+    file need no second pass over the contents. The report must be consumed
+    (for example written or counted) for the files to be written; the caller
+    decides when.
     """
-    return files.select("name", "content").mapInArrow(_write_batches(root), FILE_REPORT_SCHEMA)
+    note = F.col("note") if "note" in files.columns else F.lit(None).cast("string").alias("note")
+    report = files.select("name", "content", note).mapInArrow(_write_batches(root), FILE_REPORT_SCHEMA)
+    return report if "note" in files.columns else report.drop("note")

@@ -7,9 +7,10 @@ import struct
 
 import pytest
 
+from patchframe.functions.json_text import is_object
 from patchframe.operators.metrics import score_histogram
 from patchframe.sources.codecs import DecodeError, decode_tiff_u16
-from patchframe.sources.metadata import json_object_ok, utc_time
+from patchframe.sources.metadata import utc_time
 
 
 def test_times_of_another_form_are_null(spark):
@@ -19,8 +20,9 @@ def test_times_of_another_form_are_null(spark):
 
 
 def test_text_after_an_object_is_not_json(spark):
-    rows = spark.createDataFrame([('{"a": 1}\n',), ('{"a": 1} xyz',), ("[1]",)], "t string")
-    assert [r[0] for r in rows.select(json_object_ok(rows.t)).collect()] == [True, False, False]
+    texts = ['{"a": 1}\n', '{"a": 1} xyz', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "[1]", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    assert [r[0] for r in rows.select(is_object(rows.t)).collect()] == [True] + [False] * 6
 
 
 @pytest.mark.parametrize("score", [0.001, 0.5, 0.999])
