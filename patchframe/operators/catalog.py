@@ -39,6 +39,14 @@ def flag_patches(patches: DataFrame, flags: DataFrame) -> DataFrame:
             .withColumn("has_cloud_and_shadow_target", F.array(F.col("has_cloud_and_shadow"))))
 
 
+def catalog_rows(patches: DataFrame, flag_list_lines: DataFrame) -> DataFrame:
+    """``patches`` (image_prefix, labels and any other columns) with clean labels, hash, multi-hot vector and flags."""
+    clean = patches.withColumn("labels", normalize_labels(F.col("labels"))) \
+        .withColumn("labels_sha256_hexdigest", label_hash_ordered(F.col("labels"))) \
+        .withColumn("binarized_labels", binarize_labels(F.col("labels")))
+    return flag_patches(clean, flags_by_key(flag_list_lines))
+
+
 def build_catalog(metadata: DataFrame, flag_list_lines: DataFrame) -> CatalogBuild:
     """Catalog of every patch whose latest metadata version holds a labels array.
 
@@ -51,12 +59,7 @@ def build_catalog(metadata: DataFrame, flag_list_lines: DataFrame) -> CatalogBui
 def build_catalog_from_latest(latest: DataFrame, flag_list_lines: DataFrame) -> CatalogBuild:
     """The catalog from already selected latest versions (image_prefix, file_path, modified_at, labels)."""
     good = latest.where(F.col("labels").isNotNull())
-    labels = normalize_labels(F.col("labels"))
-    patches = good.select("image_prefix", labels.alias("labels")).select(
-        "image_prefix", "labels",
-        label_hash_ordered(F.col("labels")).alias("labels_sha256_hexdigest"),
-        binarize_labels(F.col("labels")).alias("binarized_labels"))
-    catalog = flag_patches(patches, flags_by_key(flag_list_lines)).select(*CATALOG_COLUMNS)
+    catalog = catalog_rows(good.select("image_prefix", "labels"), flag_list_lines).select(*CATALOG_COLUMNS)
     quarantine = latest.where(F.col("labels").isNull()).select(
         "file_path", "image_prefix", "modified_at",
         F.lit("latest version is not a JSON object with a labels array of strings").alias("reason"))

@@ -1,8 +1,8 @@
 """A versioned catalog table kept current by merging batches of delivered metadata files.
 
-Each merge writes a complete new version folder (old rows not touched by the
-batch, plus the batch's new and corrected rows) and only then appends an
-entry to the commit log. Readers see the newest logged version. A batch whose
+Each merge writes a complete new version folder and only then appends an entry
+to the commit log. A deleted patch keeps a row without labels, so an older
+file that arrives late cannot bring it back. Readers see the newest logged version. A batch whose
 id is already logged is skipped; a merge stopped before its log entry leaves
 an unlogged folder that the next attempt overwrites. So a repeated or
 restarted batch never loses, repeats or resurrects rows.
@@ -15,9 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.operators.catalog import CATALOG_COLUMNS, flag_patches
-from patchframe.functions.labels import binarize_labels, label_hash_ordered, normalize_labels
-from patchframe.sources.flags import flags_by_key
+from patchframe.operators.catalog import CATALOG_COLUMNS, catalog_rows
 from patchframe.sources.metadata import latest_labels
 from patchframe.sources.writers import committed
 
@@ -45,39 +43,33 @@ class CatalogStore:
 
     def current(self) -> DataFrame:
         """The newest committed catalog (empty before the first merge)."""
+        return self._stored().where("labels is not null").select(*CATALOG_COLUMNS)
+
+    def _stored(self) -> DataFrame:
+        """Every patch ever seen with the time of its latest file; deleted ones have no labels."""
         v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], _STORED_SCHEMA).select(*CATALOG_COLUMNS)
-        return self.spark.read.parquet(f"{self.root}/v={v}").select(*CATALOG_COLUMNS)
+        return self.spark.read.parquet(f"{self.root}/v={v}") if v else self.spark.createDataFrame([], _STORED_SCHEMA)
 
     def merge(self, batch_id: str, files: DataFrame, flag_lines: DataFrame) -> bool:
         """Merge one batch of metadata files by patch key; returns False when it was already committed.
 
-        Per patch the newest file version wins: a valid newer version updates
-        or inserts the row, an invalid newer version deletes it.
+        Per patch the newest file version wins, in whatever order versions
+        arrive: a valid one updates or inserts the row, an invalid one deletes
+        it. ``flag_lines`` holds the key lists as they are now; they set the
+        flags of all patches, also of those without a file in this batch.
         """
         if batch_id in self.batches():
             return False
-        v = self.version()
-        latest = latest_labels(files).select("image_prefix", F.col("modified_at").alias("source_modified_at"),
-                                             "labels")
-        if v == 0:
-            stored = self.spark.createDataFrame([], _STORED_SCHEMA)
-        else:
-            stored = self.spark.read.parquet(f"{self.root}/v={v}")
-        newer = latest.join(stored.select("image_prefix", F.col("source_modified_at").alias("_old")),
-                            "image_prefix", "left") \
-            .where(F.col("_old").isNull() | (F.col("source_modified_at") > F.col("_old"))).drop("_old")
-        keep = stored.join(newer.select("image_prefix"), "image_prefix", "left_anti")
-        labels = normalize_labels(F.col("labels"))
-        rows = newer.where(F.col("labels").isNotNull()).select("image_prefix", "source_modified_at",
-                                                               labels.alias("labels")) \
-            .withColumn("labels_sha256_hexdigest", label_hash_ordered(F.col("labels"))) \
-            .withColumn("binarized_labels", binarize_labels(F.col("labels")))
-        fresh = flag_patches(rows, flags_by_key(flag_lines)).select(*CATALOG_COLUMNS, "source_modified_at")
-        nxt = v + 1
-        keep.select(*CATALOG_COLUMNS, "source_modified_at").unionByName(fresh) \
-            .write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        arrived = latest_labels(files).select(
+            "image_prefix", F.struct("labels", F.col("modified_at").alias("source_modified_at")).alias("file"),
+            F.lit(0).alias("stored"))
+        known = self._stored().select("image_prefix", F.struct("labels", "source_modified_at").alias("file"),
+                                      F.lit(1).alias("stored"))
+        newest = arrived.unionByName(known).groupBy("image_prefix").agg(
+            F.max_by("file", F.struct("file.source_modified_at", "stored")).alias("file"))
+        nxt = self.version() + 1
+        catalog_rows(newest.select("image_prefix", "file.*"), flag_lines) \
+            .select(*CATALOG_COLUMNS, "source_modified_at").write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
         entry = json.dumps({"batch": batch_id, "version": nxt})
         self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("overwrite") \
             .text(f"{self.root}/_log/{nxt}")
