@@ -59,12 +59,13 @@ def list_column(arrays: list, value_type: pa.DataType) -> pa.Array:
 
 
 def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray], value_type: str = "int",
-                     extra: dict | None = None) -> DataFrame:
+                     extra: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to each image as a (height, width, C) array; results may change size.
 
     ``value_type`` is 'int' or 'double'; NaN in a result becomes a null value
     and a result of None a null pixel array.
-    ``extra`` adds constant columns (name -> value) to the output. Output
+    ``extra`` adds constant columns (name -> value) to the output and ``keep``
+    carries columns of the input along, so they need no join back. Output
     batches hold at most ``OUT_BATCH_ROWS`` images so enlarged images stay small.
     """
     extra = dict(extra or {})
@@ -74,6 +75,7 @@ def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray],
     fields += [T.StructField(k, T.IntegerType() if isinstance(v, int) else T.DoubleType()) for k, v in extra.items()]
     fields += [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                T.StructField("pixels", T.ArrayType(spark_type))]
+    fields += [images.schema[k] for k in keep]
     schema = T.StructType(fields)
 
     def run(batches):
@@ -99,9 +101,10 @@ def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray],
                 cols = [pa.array(keys[start:start + n], pa.string())]
                 cols += [pa.array([v] * n, pa.int32() if isinstance(v, int) else pa.float64()) for v in extra.values()]
                 cols += [pa.array(out_h, pa.int32()), pa.array(out_w, pa.int32()), list_column(out_px, arrow_type)]
+                cols += [batch.column(batch.schema.get_field_index(k)).slice(start, n) for k in keep]
                 yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
 
-    return images.select("image_prefix", "height", "width", "pixels").mapInArrow(run, schema)
+    return images.select("image_prefix", "height", "width", "pixels", *keep).mapInArrow(run, schema)
 
 
 def reflect101(i: np.ndarray, n: int) -> np.ndarray:
