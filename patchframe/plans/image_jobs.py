@@ -167,10 +167,10 @@ def approx_pixel_quartiles_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def training_band_stats_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Band statistics of the small manifest's TRAIN images (lazy)."""
+    """Band statistics of the small manifest's TRAIN images (lazy); images are reduced before the join."""
     keys = manifest_keys(spark, source_dir).where(F.col("set") == "TRAIN").select("image_prefix").distinct()
-    images = images_of(spark, source_dir).join(keys, "image_prefix", "left_semi")
-    return S.band_stats(images).select("band", "mean", "std", "min", "max")
+    partials = S.image_band_partials(images_of(spark, source_dir)).join(keys, "image_prefix", "left_semi")
+    return S.combine_partials(partials, ["band"]).select("band", "mean", "std", "min", "max")
 
 
 def training_band_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
