@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.functions.keys import key_from_uri
+from patchframe.functions.keys import band_code, key_from_uri
 from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.stages import materialized, source_signature
 from patchframe.session import limit_batches_for_images, work_path
+from patchframe.sources.image_store import ImageStore
 from patchframe.sources.rasters import (IMAGE_COLUMNS, decode_band_rasters, quarantine_with_deliveries,
                                         stack_images_with_reasons)
 from patchframe.sources.tables import read_table
 from patchframe.sources.writers import committed, write_parquet
 
+UPSERT_CUTOFF = "2026-01-30 00:00:00+00:00"
 SMALL_MANIFEST = "cloud_dataset_small.csv"
 
 
@@ -55,6 +59,18 @@ def stack_patch_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def image_table_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The image table after two deliveries: B02 and early files first, then the rest merged by patch key."""
+    files = read_table(spark, source_dir, "band_files")
+    store = ImageStore(spark, work_path(spark, source_dir,
+                                        f"image_store/{source_signature(spark, source_dir, ['band_files'])}"))
+    first = (band_code(F.col("path")) == "B02") | (F.col("modified_at") < F.to_timestamp(F.lit(UPSERT_CUTOFF)))
+    store.merge("delivery-1", files.where(first))
+    store.merge("delivery-2", files.where(~first))
+    write_parquet(store.quarantine(), work_path(spark, source_dir, f"image_store_quarantine/{uuid.uuid4().hex}"))
+    return store.current()
+
+
 def decode_band_rasters_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every latest B02/B03/B04 file decoded to a band row, or marked not decodable."""
     return decode_band_rasters(read_table(spark, source_dir, "band_files")).drop("reason")

@@ -10,14 +10,12 @@ restarted batch never loses, repeats or resurrects rows.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchframe.operators.catalog import CATALOG_COLUMNS, catalog_rows
+from patchframe.sources.commit_log import CommitLog
 from patchframe.sources.metadata import latest_labels
-from patchframe.sources.writers import committed
 
 
 class CatalogStore:
@@ -26,20 +24,14 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _entries(self) -> list[dict]:
-        out, n = [], 1
-        while committed(self.spark, f"{self.root}/_log/{n}"):
-            out.append(json.loads(self.spark.read.text(f"{self.root}/_log/{n}").first()[0]))
-            n += 1
-        return out
+        self.log = CommitLog(spark, root)
 
     def version(self) -> int:
-        entries = self._entries()
+        entries = self.log.entries()
         return entries[-1]["version"] if entries else 0
 
     def batches(self) -> set[str]:
-        return {e["batch"] for e in self._entries()}
+        return {e["batch"] for e in self.log.entries()}
 
     def current(self) -> DataFrame:
         """The newest committed catalog (empty before the first merge)."""
@@ -70,9 +62,7 @@ class CatalogStore:
         nxt = self.version() + 1
         catalog_rows(newest.select("image_prefix", "file.*"), flag_lines) \
             .select(*CATALOG_COLUMNS, "source_modified_at").write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        entry = json.dumps({"batch": batch_id, "version": nxt})
-        self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("overwrite") \
-            .text(f"{self.root}/_log/{nxt}")
+        self.log.append({"batch": batch_id, "version": nxt})
         return True
 
 

@@ -142,8 +142,12 @@ def stack_images_with_reasons(files: DataFrame) -> DataFrame:
     decoding and stacking then run narrow, in Arrow batches.
     """
     limit_batches_for_images(files.sparkSession)
-    rows = latest_bands_per_patch(band_file_rows(files))
-    return rows.mapInArrow(_stack_batches, IMAGE_SCHEMA)
+    return stack_bands(latest_bands_per_patch(band_file_rows(files)))
+
+
+def stack_bands(patches: DataFrame) -> DataFrame:
+    """Stacking outcome of each patch row (image_prefix and the file content of every band)."""
+    return patches.mapInArrow(_stack_batches, IMAGE_SCHEMA)
 
 
 def stack_patch_images(files: DataFrame) -> DataFrame:
