@@ -10,7 +10,9 @@ and corpus statistics enter as a handful of constants, never as a join.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,21 +60,33 @@ def list_column(arrays: list, value_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([a is None for a in arrays]))
 
 
+_CONSTANT_TYPES = {int: (T.IntegerType(), pa.int32()), float: (T.DoubleType(), pa.float64()),
+                   str: (T.StringType(), pa.string())}
+
+
 def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray], value_type: str = "int",
-                     extra: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to each image as a (height, width, C) array; results may change size.
 
     ``value_type`` is 'int' or 'double'; NaN in a result becomes a null value
-    and a result of None a null pixel array.
-    ``extra`` adds constant columns (name -> value) to the output and ``keep``
-    carries columns of the input along, so they need no join back. Output
-    batches hold at most ``OUT_BATCH_ROWS`` images so enlarged images stay small.
+    and a result of None a null pixel array. ``keep`` carries columns of the
+    input along, so they need no join back.
+    """
+    return map_image_variants(images, [({}, fn)], value_type, keep)
+
+
+def map_image_variants(images: DataFrame, variants: Sequence[tuple[dict, Callable[[np.ndarray], np.ndarray]]],
+                       value_type: str = "int", keep: Sequence[str] = ()) -> DataFrame:
+    """Several versions of each image in one pass: a row per image and variant.
+
+    A variant is (constant columns that name it, function), with the same columns
+    for all; the functions work as in ``map_image_arrays``. Output batches hold at
+    most ``OUT_BATCH_ROWS`` images so enlarged images stay small.
     """
-    extra = dict(extra or {})
     arrow_type = pa.int32() if value_type == "int" else pa.float64()
     spark_type = T.IntegerType() if value_type == "int" else T.DoubleType()
     fields = [T.StructField("image_prefix", T.StringType())]
-    fields += [T.StructField(k, T.IntegerType() if isinstance(v, int) else T.DoubleType()) for k, v in extra.items()]
+    fields += [T.StructField(k, _CONSTANT_TYPES[type(v)][0]) for k, v in variants[0][0].items()]
     fields += [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                T.StructField("pixels", T.ArrayType(spark_type))]
     fields += [images.schema[k] for k in keep]
@@ -84,14 +98,10 @@ def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray],
             hs = batch.column(batch.schema.get_field_index("height")).to_pylist()
             ws = batch.column(batch.schema.get_field_index("width")).to_pylist()
             arrays = _rows(batch)
-            for start in range(0, len(keys), OUT_BATCH_ROWS):
+            for start, (constants, fn) in itertools.product(range(0, len(keys), OUT_BATCH_ROWS), variants):
                 out_h, out_w, out_px = [], [], []
                 for i in range(start, min(start + OUT_BATCH_ROWS, len(keys))):
-                    if arrays[i] is None:
-                        out_h.append(None); out_w.append(None); out_px.append(None)
-                        continue
-                    img = arrays[i].reshape(hs[i], ws[i], -1)
-                    res = fn(img)
+                    res = None if arrays[i] is None else fn(arrays[i].reshape(hs[i], ws[i], -1))
                     if res is None:
                         out_h.append(hs[i]); out_w.append(ws[i]); out_px.append(None)
                         continue
@@ -99,7 +109,7 @@ def map_image_arrays(images: DataFrame, fn: Callable[[np.ndarray], np.ndarray],
                     out_h.append(int(res.shape[0])); out_w.append(int(res.shape[1])); out_px.append(res.reshape(-1))
                 n = len(out_h)
                 cols = [pa.array(keys[start:start + n], pa.string())]
-                cols += [pa.array([v] * n, pa.int32() if isinstance(v, int) else pa.float64()) for v in extra.values()]
+                cols += [pa.array([v] * n, _CONSTANT_TYPES[type(v)][1]) for v in constants.values()]
                 cols += [pa.array(out_h, pa.int32()), pa.array(out_w, pa.int32()), list_column(out_px, arrow_type)]
                 cols += [batch.column(batch.schema.get_field_index(k)).slice(start, n) for k in keep]
                 yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
@@ -175,12 +185,14 @@ def calibrate_array(img: np.ndarray, means: Sequence[float], stds: Sequence[floa
     return out
 
 
-def rotate(images: DataFrame, degrees: float) -> DataFrame:
-    return map_image_arrays(images, lambda a: rotate_array(a, degrees), "int", {"angle": int(degrees)})
+def rotate(images: DataFrame, *angles: int) -> DataFrame:
+    """Each image rotated by each angle in degrees, named in ``angle``."""
+    return map_image_variants(images, [({"angle": d}, partial(rotate_array, degrees=d)) for d in angles])
 
 
-def resize(images: DataFrame, size: int) -> DataFrame:
-    return map_image_arrays(images, lambda a: resize_array(a, size, size), "int", {"size": int(size)})
+def resize(images: DataFrame, *sizes: int) -> DataFrame:
+    """Each image resized to each square size, named in ``size``."""
+    return map_image_variants(images, [({"size": n}, partial(resize_array, out_h=n, out_w=n)) for n in sizes])
 
 
 def calibrate(images: DataFrame, means: Sequence[float], stds: Sequence[float]) -> DataFrame:
@@ -214,9 +226,9 @@ def flip_array(a: np.ndarray, axis: str | None) -> np.ndarray:
     return a
 
 
-def flip(images: DataFrame, axis: str) -> DataFrame:
-    """Mirror horizontally ((y, x) -> (y, w-1-x)), vertically or both; layout unchanged."""
-    return map_image_arrays(images, lambda a: flip_array(a, axis), "int")
+def flip(images: DataFrame, *axes: str) -> DataFrame:
+    """Each image mirrored along each axis: 'horizontal' ((y, x) -> (y, w-1-x)), 'vertical' or 'both'."""
+    return map_image_variants(images, [({"axis": axis}, partial(flip_array, axis=axis)) for axis in axes])
 
 
 def minmax_array(a: np.ndarray) -> np.ndarray:
@@ -269,17 +281,18 @@ def sigma_array(a: np.ndarray, means: Sequence[float], stds: Sequence[float], k:
     return np.clip(np.floor(_as_float(a) / d * scale), 0, 255)
 
 
-def sigma_stretch(images: DataFrame, means: Sequence[float], stds: Sequence[float], k: float, scale: int) -> DataFrame:
-    """floor(v / (mean_c + k std_c) * scale), clipped to 0..255."""
-    out = map_image_arrays(images, lambda a: sigma_array(a, means, stds, k, scale), "int",
-                           {"k": float(k), "scale": int(scale)})
-    return out.select("image_prefix", "k", "scale", "height", "width", "pixels")
+def sigma_stretch(images: DataFrame, means: Sequence[float], stds: Sequence[float],
+                  *settings: tuple[float, int]) -> DataFrame:
+    """floor(v / (mean_c + k std_c) * scale), clipped to 0..255, for each setting (k, scale)."""
+    return map_image_variants(images, [
+        ({"k": k, "scale": scale}, partial(sigma_array, means=means, stds=stds, k=k, scale=scale))
+        for k, scale in settings])
 
 
 def optical_array(a: np.ndarray, optical_max: int) -> np.ndarray:
     return np.minimum(a.astype(np.int64) * 255 // optical_max, 255)
 
 
-def optical_scale(images: DataFrame, optical_max: int) -> DataFrame:
-    """min(255, floor(v * 255 / optical_max)) in integer arithmetic."""
-    return map_image_arrays(images, lambda a: optical_array(a, optical_max), "int", {"optical_max": int(optical_max)})
+def optical_scale(images: DataFrame, *maxima: int) -> DataFrame:
+    """min(255, floor(v * 255 / optical_max)) in integer arithmetic, for each optical maximum."""
+    return map_image_variants(images, [({"optical_max": m}, partial(optical_array, optical_max=m)) for m in maxima])

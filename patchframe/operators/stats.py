@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchframe.functions.keys import BANDS
+from patchframe.operators.histograms import pixel_value_counts
 from patchframe.session import shared_dir
 
 EXACT = "decimal(38,0)"
@@ -94,21 +95,6 @@ def image_stats(images: DataFrame, bound: int = 65536) -> DataFrame:
     return stats.select("image_prefix", "mean", "std", "min", "max", (F.col("max") > bound).alias("above"))
 
 
-def pixel_value_counts(images: DataFrame, membership: DataFrame, bands: list[str] = BANDS) -> DataFrame:
-    """(cohort, band, v, cnt): how often each pixel value occurs per cohort and band.
-
-    Values are 16-bit, so each (cohort, band) has at most 65,536 rows however
-    large the corpus; counts are reduced per image before the join.
-    """
-    band_names = F.array(*[F.lit(b) for b in bands])
-    exploded = images.select("image_prefix", F.posexplode("pixels").alias("pos", "v"))
-    per_image = exploded.groupBy("image_prefix", (F.col("pos") % len(bands)).alias("c"), "v").count()
-    members = membership.select("image_prefix", "cohort").distinct()
-    return (per_image.join(members, "image_prefix")
-            .groupBy("cohort", F.element_at(band_names, F.col("c").cast("int") + 1).alias("band"), "v")
-            .agg(F.sum("count").alias("cnt")))
-
-
 def pixel_quartiles(images: DataFrame, membership: DataFrame) -> DataFrame:
     """Exact quartiles (linear interpolation at rank (n - 1) p) per cohort and band."""
     counts = pixel_value_counts(images, membership)
@@ -117,13 +103,13 @@ def pixel_quartiles(images: DataFrame, membership: DataFrame) -> DataFrame:
         "cohort", "band", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
-def approx_pixel_quartiles(images: DataFrame, membership: DataFrame, k: int = 2000) -> DataFrame:
+def approx_pixel_quartiles(images: DataFrame, membership: DataFrame, k: int = 800) -> DataFrame:
     """Approximate quartiles from mergeable KLL sketches, for corpora too large to count exactly.
 
     Each image's pixels are sketched per band inside the task that holds the
     image; only the small sketches are joined to the (possibly overlapping)
     cohort membership and merged per cohort and band. Returned values are
-    pixel values of the data; with k = 2000 the rank error is well below 1%.
+    pixel values of the data; with k = 800 the rank error is about half a percent.
     """
     band_names = F.array(*[F.lit(b) for b in BANDS])
     exploded = images.select("image_prefix", F.posexplode("pixels").alias("pos", "v"))

@@ -42,25 +42,17 @@ def flatten_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flip_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each image mirrored horizontally, vertically and both ways."""
-    images = _images(spark, source_dir)
-    out = None
-    for axis in ("horizontal", "vertical", "both"):
-        part = Im.flip(images, axis).select("image_prefix", F.lit(axis).alias("axis"), "height", "width", "pixels")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return Im.flip(_images(spark, source_dir), "horizontal", "vertical", "both")
 
 
 def rotate_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each image rotated by 90 and by 45 degrees (bilinear, mirrored border)."""
-    images = _images(spark, source_dir)
-    return Im.rotate(images, 90).unionByName(Im.rotate(images, 45))
+    return Im.rotate(_images(spark, source_dir), 90, 45)
 
 
 def resize_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each image resized to 224x224 and 299x299 (bicubic)."""
-    images = _images(spark, source_dir)
-    return Im.resize(images, 224).unionByName(Im.resize(images, 299)) \
-        .select("image_prefix", "size", "height", "width", "pixels")
+    return Im.resize(_images(spark, source_dir), 224, 299)
 
 
 def minmax_rescale_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,12 +90,12 @@ def sigma_stretch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     means, stds, _, _ = _corpus(images)
     if None in means:
         means, stds = [0.0] * 3, [1.0] * 3
-    return Im.sigma_stretch(images, means, stds, 0.7, 255).unionByName(Im.sigma_stretch(images, means, stds, 0.75, 256))
+    return Im.sigma_stretch(images, means, stds, (0.7, 255), (0.75, 256))
 
 
 def optical_scale_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    images = _images(spark, source_dir)
-    return Im.optical_scale(images, 2000).unionByName(Im.optical_scale(images, 4095))
+    """8-bit values for the optical maxima 2000 and 4095."""
+    return Im.optical_scale(_images(spark, source_dir), 2000, 4095)
 
 
 def map_images_job(spark: SparkSession, source_dir: str) -> DataFrame:

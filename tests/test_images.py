@@ -79,3 +79,13 @@ def test_map_images_changes_size(spark):
     df = _one(spark, list(range(12)), 2, 2)
     out = Im.map_image_arrays(df, lambda a: a[:1], "int").first()
     assert (out["height"], out["width"], out["pixels"]) == (1, 2, list(range(6)))
+
+
+def test_all_variants_of_an_image_take_one_pass(spark):
+    df = _one(spark, list(range(12)), 2, 2)
+    got = {r["axis"]: r["pixels"] for r in Im.flip(df, "horizontal", "vertical").collect()}
+    assert got == {"horizontal": [3, 4, 5, 0, 1, 2, 9, 10, 11, 6, 7, 8], "vertical": [6, 7, 8, 9, 10, 11, 0, 1, 2, 3, 4, 5]}
+    assert {r["size"]: len(r["pixels"]) for r in Im.resize(df, 1, 3).collect()} == {1: 3, 3: 27}
+    stretched = Im.sigma_stretch(df, [10.0] * 3, [4.0] * 3, (0.5, 24), (0.0, 255))
+    assert {(r["k"], r["scale"]): r["pixels"][11] for r in stretched.collect()} == {(0.5, 24): 22, (0.0, 255): 255}
+    assert stretched._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1

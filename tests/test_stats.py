@@ -129,3 +129,14 @@ def test_training_statistics_cover_the_training_images_only(spark, sf001, monkey
     for c, band in enumerate(["B02", "B03", "B04"]):
         assert math.isclose(got[band]["mean"], pixels[:, c].mean()) and math.isclose(got[band]["std"], pixels[:, c].std())
         assert (got[band]["min"], got[band]["max"]) == (pixels[:, c].min(), pixels[:, c].max())
+
+
+def test_value_counts_add_up_over_images_and_overlapping_cohorts(spark):
+    from patchframe.operators import histograms as H
+    images = [("a", [0, 65535, 7, 0, 9, 7]), ("b", [0, 1, 1]), ("none", None)]
+    members = [("a", "x"), ("a", "x"), ("b", "x"), ("b", "y"), ("none", "y"), ("missing", "x")]
+    counts = H.pixel_value_counts(spark.createDataFrame(images, "image_prefix string, pixels array<int>"),
+                                  spark.createDataFrame(members, "image_prefix string, cohort string"))
+    assert {tuple(r) for r in counts.collect()} == {
+        ("x", "B02", 0, 3), ("x", "B03", 65535, 1), ("x", "B03", 9, 1), ("x", "B03", 1, 1), ("x", "B04", 7, 2),
+        ("x", "B04", 1, 1), ("y", "B02", 0, 1), ("y", "B03", 1, 1), ("y", "B04", 1, 1)}
