@@ -13,42 +13,45 @@ from pyspark.sql import functions as F
 
 from patchframe.functions.keys import is_junk, key_from_metadata_name, key_from_uri, parent_dir
 from patchframe.functions.labels import LABEL_ALIASES, MULTI_HOT_ORDER
-from patchframe.operators.catalog import (build_catalog, build_catalog_from_latest, check_flag_totals,
+from patchframe.operators.catalog import (CatalogBuild, build_catalog_from_latest, check_flag_totals,
                                           label_hash_catalog)
 from patchframe.plans.stages import materialized
-from patchframe.session import work_path
+from patchframe.session import new_path
 from patchframe.sources.flags import read_flag_lists
 from patchframe.sources.metadata import latest_labels, parse_patch_metadata
 from patchframe.sources.tables import read_table
 
 
+CATALOG_INPUTS = ["patch_metadata", "patch_flags"]
+
+
+def _catalog_build(spark: SparkSession, source_dir: str) -> CatalogBuild:
+    """The catalog from the latest metadata versions, which are parsed once and staged for all outputs."""
+    latest = materialized(spark, source_dir, "latest_labels", ["patch_metadata"],
+                          lambda: latest_labels(read_table(spark, source_dir, "patch_metadata")))
+    return build_catalog_from_latest(latest, read_table(spark, source_dir, "patch_flags"))
+
+
 def catalog_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog, materialized once per version of the metadata files and key lists."""
-    return materialized(spark, source_dir, "catalog", ["patch_metadata", "patch_flags"],
-                        lambda: build_catalog(read_table(spark, source_dir, "patch_metadata"),
-                                              read_table(spark, source_dir, "patch_flags")).catalog)
+    return materialized(spark, source_dir, "catalog", CATALOG_INPUTS,
+                        lambda: _catalog_build(spark, source_dir).catalog)
 
 
 def build_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the catalog, write it as Parquet (replacing any earlier one) and read it back.
+    """Build the catalog and its reports, store them as Parquet and read the catalog back.
 
-    The JSON files are parsed once: their latest versions are staged, and the
-    catalog, its quarantine and the flag report all read the staged table.
     Set-aside files go to ``catalog_quarantine``, repeated and orphan list keys
     to ``catalog_flag_report``; flag totals are checked against the matched
-    distinct list keys and written to ``catalog_checks``.
+    distinct list keys and written to ``catalog_checks``. All belong to one
+    version of the inputs: a rerun reads them, and changed inputs get new ones.
     """
+    catalog = catalog_of(spark, source_dir)
     lines = read_table(spark, source_dir, "patch_flags")
-    staged = work_path(spark, source_dir, "catalog_latest_versions")
-    latest_labels(read_table(spark, source_dir, "patch_metadata")).write.mode("overwrite").parquet(staged)
-    built = build_catalog_from_latest(spark.read.parquet(staged), lines)
-    out = work_path(spark, source_dir, "catalog")
-    built.catalog.write.mode("overwrite").parquet(out)
-    built.quarantine.write.mode("overwrite").parquet(work_path(spark, source_dir, "catalog_quarantine"))
-    built.flag_report.write.mode("overwrite").parquet(work_path(spark, source_dir, "catalog_flag_report"))
-    catalog = spark.read.parquet(out)
-    check_flag_totals(catalog, lines).write.mode("overwrite").parquet(
-        work_path(spark, source_dir, "catalog_checks"))
+    materialized(spark, source_dir, "catalog_flag_report", CATALOG_INPUTS,
+                 lambda: _catalog_build(spark, source_dir).flag_report)
+    materialized(spark, source_dir, "catalog_checks", CATALOG_INPUTS, lambda: check_flag_totals(catalog, lines))
+    catalog_quarantine_job(spark, source_dir)
     return catalog
 
 
@@ -58,15 +61,14 @@ def catalog_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     Only the latest version of a patch counts, so a broken file that was later
     corrected is not listed, and a good file overwritten by a broken one is.
     """
-    return build_catalog(read_table(spark, source_dir, "patch_metadata"),
-                         read_table(spark, source_dir, "patch_flags")).quarantine
+    return materialized(spark, source_dir, "catalog_quarantine", CATALOG_INPUTS,
+                        lambda: _catalog_build(spark, source_dir).quarantine)
 
 
 def label_hash_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sorted-label hash table of every valid patch, written as Parquet and read back."""
-    out = work_path(spark, source_dir, "label_hash_catalog")
-    label_hash_catalog(read_table(spark, source_dir, "patch_metadata")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return materialized(spark, source_dir, "label_hash_catalog", ["patch_metadata"],
+                        lambda: label_hash_catalog(read_table(spark, source_dir, "patch_metadata")))
 
 
 def parse_patch_metadata_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def parse_patch_metadata_job(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = parse_patch_metadata(read_table(spark, source_dir, "patch_metadata"))
     (parsed.where(~F.col("valid")).select("file_path", "modified_at",
                                           F.lit("not a JSON object").alias("reason"))
-     .write.mode("overwrite").parquet(work_path(spark, source_dir, "metadata_quarantine")))
+     .write.parquet(new_path(spark, source_dir, "metadata_quarantine")))
     return parsed
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.stages import materialized, source_signature
-from patchframe.session import limit_batches_for_images, work_path
+from patchframe.session import limit_batches_for_images, new_path, work_path
 from patchframe.sources.image_store import ImageStore
 from patchframe.sources.rasters import (IMAGE_COLUMNS, decode_band_rasters, quarantine_with_deliveries,
                                         stack_images_with_reasons)
@@ -46,17 +44,12 @@ def image_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stack_patch_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode and stack every patch; write the image table (zstd Parquet) and its quarantine.
-
-    Both outputs are read from the shared stacking stage, so the rasters are
-    decoded once per version of the band files, also across jobs.
-    """
+    """The stacked image table (zstd Parquet), stored with its quarantine once per version of the band files."""
     rows = image_rows_of(spark, source_dir)
-    out = work_path(spark, source_dir, "images")
-    rows.where("reason is null").drop("reason").write.mode("overwrite").option("compression", "zstd").parquet(out)
-    rows.where("reason is not null").select("image_prefix", "reason").write.mode("overwrite") \
-        .parquet(work_path(spark, source_dir, "images_quarantine"))
-    return spark.read.parquet(out)
+    materialized(spark, source_dir, "images_quarantine", ["band_files"],
+                 lambda: rows.where("reason is not null").select("image_prefix", "reason"))
+    return materialized(spark, source_dir, "images", ["band_files"],
+                        lambda: rows.where("reason is null").select(*IMAGE_COLUMNS))
 
 
 def image_table_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +60,7 @@ def image_table_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     first = (band_code(F.col("path")) == "B02") | (F.col("modified_at") < F.to_timestamp(F.lit(UPSERT_CUTOFF)))
     store.merge("delivery-1", files.where(first))
     store.merge("delivery-2", files.where(~first))
-    write_parquet(store.quarantine(), work_path(spark, source_dir, f"image_store_quarantine/{uuid.uuid4().hex}"))
+    write_parquet(store.quarantine(), new_path(spark, source_dir, "image_store_quarantine"))
     return store.current()
 
 
@@ -182,10 +175,10 @@ def approx_pixel_quartiles_job(spark: SparkSession, source_dir: str) -> DataFram
     return S.approx_pixel_quartiles(images_of(spark, source_dir), _cloud_membership(spark, source_dir))
 
 
-def training_band_stats_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Band statistics of the small manifest's TRAIN images (lazy); images are reduced before the join."""
-    keys = manifest_keys(spark, source_dir).where(F.col("set") == "TRAIN").select("image_prefix").distinct()
-    partials = S.image_band_partials(images_of(spark, source_dir)).join(keys, "image_prefix", "left_semi")
+def training_band_stats(images: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Band statistics of a manifest's TRAIN images (lazy); images are reduced before the join."""
+    keys = manifest.where(F.col("set") == "TRAIN").select("image_prefix")
+    partials = S.image_band_partials(images).join(keys, "image_prefix", "left_semi")
     return S.combine_partials(partials, ["band"]).select("band", "mean", "std", "min", "max")
 
 
@@ -194,5 +187,5 @@ def training_band_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sig = source_signature(spark, source_dir, ["band_files", "manifest_rows"])
     out = work_path(spark, source_dir, f"training_band_stats/{sig}")
     if not committed(spark, out):
-        write_parquet(training_band_stats_of(spark, source_dir), out)
+        write_parquet(training_band_stats(images_of(spark, source_dir), manifest_keys(spark, source_dir)), out)
     return spark.read.parquet(out)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from patchframe.operators import images as Im
 from patchframe.operators.stats import band_stats
 from patchframe.plans.image_jobs import images_of, training_band_stats_job
 from patchframe.plans.stages import source_signature
-from patchframe.session import work_path
+from patchframe.session import new_path, work_path
 from patchframe.sources import files as Fl
 from patchframe.sources.bundles import image_bundles, read_image_bundles
 from patchframe.sources.tables import read_table
@@ -112,25 +110,23 @@ def map_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def npy_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one NPY file per image and read the files back to image rows."""
-    root = work_path(spark, source_dir, f"npy_files/{source_signature(spark, source_dir, ['band_files'])}")
-    report = write_files(Fl.npy_files(images_of(spark, source_dir)), root)
-    report.write.mode("overwrite").parquet(work_path(spark, source_dir, "npy_files_report"))
-    return Fl.read_npy_images(spark, root).where("reason is null").select("image_prefix", "height", "width",
+    root = new_path(spark, source_dir, "npy_files")
+    write_parquet(write_files(Fl.npy_files(images_of(spark, source_dir)), f"{root}/files"), f"{root}/report")
+    return Fl.read_npy_images(spark, f"{root}/files").where("reason is null").select("image_prefix", "height", "width",
                                                                             "bands", "pixels")
 
 
 def png16_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one 16-bit PNG per image and read the files back to image rows."""
-    root = work_path(spark, source_dir, f"png_files/{source_signature(spark, source_dir, ['band_files'])}")
-    report = write_files(Fl.png16_files(images_of(spark, source_dir)), root)
-    report.write.mode("overwrite").parquet(work_path(spark, source_dir, "png_files_report"))
-    return Fl.read_png16_images(spark, root).where("reason is null").select("image_prefix", "height", "width",
+    root = new_path(spark, source_dir, "png_files")
+    write_parquet(write_files(Fl.png16_files(images_of(spark, source_dir)), f"{root}/files"), f"{root}/report")
+    return Fl.read_png16_images(spark, f"{root}/files").where("reason is null").select("image_prefix", "height", "width",
                                                                               "bands", "pixels")
 
 
 def read_image_bundles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the images as keyed NPZ bundles, many to a file, and read the bundles back to image rows."""
-    root = work_path(spark, source_dir, f"image_bundles/{uuid.uuid4().hex}")
+    root = new_path(spark, source_dir, "image_bundles")
     write_parquet(write_files(image_bundles(images_of(spark, source_dir)), f"{root}/files"), f"{root}/report")
     return read_image_bundles(spark, f"{root}/files").where("reason is null") \
         .select("image_prefix", "height", "width", "bands", "pixels")
@@ -138,7 +134,7 @@ def read_image_bundles_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def image_table_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the images as a zstd table of per-band blobs and read it back."""
-    path = work_path(spark, source_dir, "image_blob_table")
+    path = new_path(spark, source_dir, "image_blob_table")
     Fl.write_image_table(images_of(spark, source_dir), path)
     return Fl.read_image_table(spark, path).withColumnRenamed("image_name", "image_prefix")
 
@@ -165,7 +161,7 @@ def publish_patch_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                  source["content_type"].alias("content_type"), "bytes"), out)
     report = spark.read.parquet(out)
     report.groupBy(F.regexp_extract("destination", "^([^/]*)/", 1).alias("folder")).count() \
-        .write.mode("overwrite").parquet(work_path(spark, source_dir, "published_counts"))
+        .write.parquet(new_path(spark, source_dir, "published_counts"))
     return report
 
 

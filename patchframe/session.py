@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +83,11 @@ def work_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/patchframe/{tag}/{name}"
 
 
+def new_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A folder for one run's output of ``name``: results of earlier runs stay readable."""
+    return work_path(spark, source_dir, f"{name}/{uuid.uuid4().hex}")
+
+
 # Image rows are ~170 KB (43,200 ints); default batch sizes of thousands of rows
 # would put gigabytes into one Parquet reader or Arrow batch.
 IMAGE_BATCH_ROWS = 256

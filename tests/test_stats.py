@@ -118,14 +118,13 @@ def test_cohort_image_stats_match_numpy(spark):
                 assert r["z"] is None and r["outlier"] is False
 
 
-def test_training_statistics_cover_the_training_images_only(spark, sf001, monkeypatch):
+def test_training_statistics_cover_the_training_images_only(spark, sf001):
     names = sorted(r[0] for r in images_of(spark, sf001).select("image_prefix").collect())
     listed = [(n, "TRAIN" if i % 2 else "TEST") for i, n in enumerate(names)] * 2  # a made-up manifest with repeats
     manifest = spark.createDataFrame(listed, "image_prefix string, set string")
-    monkeypatch.setattr(image_jobs, "manifest_keys", lambda *_: manifest)
     images = images_of(spark, sf001).where(F.col("image_prefix").isin(names[1::2])).select("pixels").collect()
     pixels = np.concatenate([np.array(r["pixels"]).reshape(-1, 3) for r in images])
-    got = {r["band"]: r for r in image_jobs.training_band_stats_of(spark, sf001).collect()}
+    got = {r["band"]: r for r in image_jobs.training_band_stats(images_of(spark, sf001), manifest).collect()}
     for c, band in enumerate(["B02", "B03", "B04"]):
         assert math.isclose(got[band]["mean"], pixels[:, c].mean()) and math.isclose(got[band]["std"], pixels[:, c].std())
         assert (got[band]["min"], got[band]["max"]) == (pixels[:, c].min(), pixels[:, c].max())
