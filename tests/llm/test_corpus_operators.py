@@ -162,6 +162,19 @@ def test_repeated_passages_go_and_first_places_stay(spark, none):
     assert remove_repeated_chunks(none).collect() == []
 
 
+def sentences(seed: int, count: int) -> str:
+    return " ".join(" ".join(prose(11, seed * 100 + i).replace(".", "").split()) + "." for i in range(count))
+
+
+def test_passages_inside_long_lines_go(spark):
+    passage = sentences(1, 5)
+    texts = [sentences(2, 6) + " " + passage + " " + sentences(3, 6) + "\nlast line",
+             sentences(4, 9) + " Yes. " + passage + " No. " + sentences(5, 9) + "\nother end", sentences(6, 3)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r["row"]["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_chunks(rows).collect()}
+    assert cleaned == {0: (texts[0], 0), 1: (texts[1].replace(passage + " ", ""), 1), 2: (texts[2], 0)}
+
+
 def test_languages_of_unlabelled_texts(spark, none):
     sounds = {"en": "the and ing of with ", "de": "der und schen ung ist "}
     rows = [(i, tongue * (1 + i % 5), lang if i % 4 else None, "h.example")

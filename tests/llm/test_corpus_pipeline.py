@@ -32,8 +32,7 @@ def test_stages_drop_what_they_should_and_pack_the_rest(spark, tmp_path):
     assert set(kept["language"]) == set(range(23)) | {25, 26}
     shortened = kept["lines"][26]
     assert kept["lines"][25] == texts[25] and shortened.startswith(prose(61)) and shortened.endswith(prose(62))
-    # lines next to the document's own text share a chunk with it and stay
-    assert sum(line in shortened for line in passage.split("\n")) < 15
+    assert not any(line in shortened for line in passage.split("\n"))
     assert set(kept["near-duplicates"]) == set(kept["language"]) - {20, 21}
     assert set(kept["decontamination"]) == set(range(20)) | {25, 26}
 
