@@ -32,12 +32,14 @@ transform(ends, (last, i) -> named_struct(
     'first', if(i = 0, 1, ends[i - 1] + 1),
     'count', last - if(i = 0, 0, ends[i - 1])))
 """
+WHOLE_TEXT = "array(named_struct('first', 1, 'count', size(hashes)))"
 
 
 def sentence_chunks(rows: DataFrame, cut_classes: int = CUT_CLASSES) -> DataFrame:
     """Chunks of every row (id, text): id, first, count, hash.
 
-    Single short sentences are none.
+    Single short sentences are none. The whole text is one more chunk, so that a copy
+    of a document goes as a whole.
     """
     hashed = rows.select("id", F.expr(SENTENCES).alias("parts")).select(
         "id", F.expr("transform(parts, p -> xxhash64(p))").alias("hashes"),
@@ -45,7 +47,7 @@ def sentence_chunks(rows: DataFrame, cut_classes: int = CUT_CLASSES) -> DataFram
     cut = hashed.select("id", "hashes", "long", F.expr(
         f"""filter(sequence(1, size(hashes)), i -> i = size(hashes) or long[i - 1] or get(long, i)
             or i > 1 and pmod(xxhash64(get(hashes, i - 2), hashes[i - 1]), {int(cut_classes)}) = 0)""").alias("ends"))
-    chunks = cut.select("id", "hashes", "long", F.expr(CHUNKS).alias("chunks"))
+    chunks = cut.select("id", "hashes", "long", F.expr(f"concat({CHUNKS}, {WHOLE_TEXT})").alias("chunks"))
     found = chunks.select("id", F.explode(F.expr(
         """transform(filter(chunks, c -> c.count > 1 or long[c.first - 1]),
                      c -> struct(c.first, c.count, xxhash64(slice(hashes, c.first, c.count)) as hash))""")).alias("c"))

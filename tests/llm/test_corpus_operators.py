@@ -175,6 +175,16 @@ def test_passages_inside_long_lines_go(spark):
     assert cleaned == {0: (texts[0], 0), 1: (texts[1].replace(passage + " ", ""), 1), 2: (texts[2], 0)}
 
 
+def test_copies_go_as_a_whole(spark):
+    first, second = sentences(7, 5), sentences(8, 5)
+    mixed = f"{first} Yes.\nNo. {second}\n\nOh.\n{sentences(9, 1)}"
+    texts = [first + " Other.", "Others. " + second, mixed, mixed, sentences(10, 6), sentences(10, 6)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r["row"]["doc_id"]: r["text"] for r in remove_repeated_chunks(rows).collect()}
+    assert cleaned[3] == cleaned[5] == "" and cleaned[4] == texts[4]
+    assert cleaned[2] == f"Yes.\nNo.\n\nOh.\n{sentences(9, 1)}"
+
+
 def test_languages_of_unlabelled_texts(spark, none):
     sounds = {"en": "the and ing of with ", "de": "der und schen ung ist "}
     rows = [(i, tongue * (1 + i % 5), lang if i % 4 else None, "h.example")
