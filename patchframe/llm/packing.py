@@ -13,7 +13,6 @@ import base64
 import os
 import random
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.llm.tables import read_table, stored
+from patchframe.llm.tables import read_table, sized, stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -64,27 +63,27 @@ def cut_pieces(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: s
                capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenize every row, add the end token and cut what is longer than a sequence.
 
-    Returns key, piece, start, length and ids_crc32 (little-endian 32-bit ids). All
+    Returns key, piece, start, length and ids (little-endian 32-bit token ids). All
     pieces but the first are full. Null texts are empty and consist of the end token.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_dir)
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for i, content in enumerate(batch.column(1)):
                 ids = np.append(encoder.ids(content.as_py() or ""), end_token).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for n, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start:start + capacity] if n else ids[:first]
-                    rows.append((i, n, start, len(part), zlib.crc32(part.tobytes())))
-            row, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
+                    rows.append((i, n, start, len(part)))
+                    tokens.append(part.tobytes())
+            row, *numbers = np.array(rows, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:])],
-                [key, "piece", "start", "length", "ids_crc32"])
+                [batch.column(0).take(pa.array(row)), pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:]),
+                 pa.array(tokens, pa.binary())],
+                [key, "piece", "start", "length", "ids"])
 
-    schema = docs.select(key).schema.add("piece", "integer")
-    for name in ("start", "length", "ids_crc32"):
-        schema = schema.add(name, "long")
+    schema = docs.select(key).schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
     return docs.select(key, text).mapInArrow(encode, schema)
 
 
@@ -180,17 +179,21 @@ def _evolve_islands(shards: DataFrame, capacity: int, epoch: int) -> DataFrame:
 
 def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS,
                 shard_pieces: int = SHARD_PIECES, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
-    """Place pieces (key, piece, start, length, ids_crc32) into sequences of at most ``capacity`` tokens.
+    """Pack pieces (key, piece, start, length, ids) into sequences of at most ``capacity`` tokens.
 
-    Adds sequence_id and offset, the place in the sequence, gapless from 0. A shard
-    holds about ``shard_pieces`` pieces however many there are in all, so memory stays
-    bounded. An empty table gives no rows.
+    Returns one row per sequence: sequence_id, ids, its little-endian 32-bit token ids,
+    and parts, the pieces in it (key, piece, start, length) with their offset, gapless
+    from 0. Packings are searched on lengths alone, in shards of about ``shard_pieces``
+    pieces however many there are in all, so memory stays bounded. An empty table gives
+    no rows.
     """
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()).withColumn("hash", F.xxhash64("ids")),
+                    "token-pieces")
     count = pieces.count()
     shards = max(1, round(count / shard_pieces))
     tasks = max(1, shards * islands // 8)
-    item = F.struct("length", key, "piece", "start", "ids_crc32")
-    grouped = (pieces.groupBy(F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(shards)).alias("shard"))
+    item = F.struct("length", key, "piece", "start", "hash", "row")
+    grouped = (pieces.groupBy(F.pmod(F.xxhash64(key, "piece", "hash"), F.lit(shards)).alias("shard"))
                .agg(F.array_sort(F.collect_list(item)).alias("items")))
     grouped = stored(grouped, "packing-shards")
     lengths = grouped.select("shard", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
@@ -209,18 +212,28 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE
     placed = grouped.join(best, "shard").select(
         "shard", F.explode(F.arrays_zip("items", "owner")).alias("p")).select("p.items.*", (
             F.col("shard") * F.lit(1 << 32) + F.col("p.owner")).alias("sequence_id"))
-    before = "coalesce(sum(length) over (partition by sequence_id order by length desc, {0}, piece, start, ids_crc32 " \
+    before = "coalesce(sum(length) over (partition by sequence_id order by length desc, {0}, piece, start, hash, row " \
              "rows between unbounded preceding and 1 preceding), 0)".format(f"`{key}`")
-    return placed.withColumn("offset", F.expr(before))
+    places = stored(placed.select("row", "sequence_id", F.expr(before).alias("offset")), "packing-places")
+    part = F.struct("offset", key, "piece", "start", "length", "ids")
+    filled = (pieces.join(sized(places), "row").groupBy("sequence_id")
+              .agg(F.array_sort(F.collect_list(part)).alias("parts")))
+    return filled.select("sequence_id", F.expr("aggregate(parts, X'', (ids, p) -> concat(ids, p.ids))").alias("ids"),
+                         F.transform("parts", lambda p: p.dropFields("ids")).alias("parts"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack documents (doc_id, text); the vocabulary folder defaults to TOKENIZER_DIR."""
-    pieces = stored(cut_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]), "token-pieces")
-    return pack_pieces(pieces)
+    """Training sequences of documents (doc_id, text); the vocabulary folder defaults to TOKENIZER_DIR."""
+    return pack_pieces(cut_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+
+
+def sequence_parts(sequences: DataFrame) -> DataFrame:
+    """One row per piece in packed sequences, with the CRC32 of the token ids at its place."""
+    parts = sequences.select("sequence_id", "ids", F.explode("parts").alias("p")).select("sequence_id", "ids", "p.*")
+    return parts.withColumn("ids_crc32", F.expr("crc32(substring(ids, int(4 * offset + 1), int(4 * length)))")).drop("ids")
 
 
 def pack_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents as training sequences of at most 1024 tokens."""
-    return pack_documents(read_table(spark, source_dir, "documents")).select(
+    """Where all documents stand in training sequences of at most 1024 tokens."""
+    return sequence_parts(pack_documents(read_table(spark, source_dir, "documents"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

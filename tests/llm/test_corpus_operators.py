@@ -15,7 +15,7 @@ from patchframe.llm.decontamination import find_benchmark_items
 from patchframe.llm.jaccard_join import join_near_duplicates, link_region
 from patchframe.llm.language_id import identify_languages
 from patchframe.llm.line_dedup import remove_repeated_chunks
-from patchframe.llm.packing import cut_pieces, pack_pieces
+from patchframe.llm.packing import cut_pieces, pack_pieces, sequence_parts
 from patchframe.llm.pii import certain_spans, find_personal_data
 from patchframe.llm.repeated_spans import remove_repeated_spans
 from patchframe.llm.sharding import edit_slot_map, shard_records
@@ -200,11 +200,15 @@ def test_packed_sequences_give_back_all_tokens(docs, none):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = pack_pieces(cut_pieces(docs, folder)).collect()
+    packed = pack_pieces(cut_pieces(docs, folder))
+    sequences = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packed.collect()}
+    rows = sequence_parts(packed).collect()
+    assert sum(map(len, sequences.values())) == sum(r["length"] for r in rows)
     for key, text, *_ in corpus():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         for r in (r for r in rows if r["doc_id"] == key):
             part = ids[r["start"]:r["start"] + r["length"]]
+            assert (sequences[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]] == part).all()
             assert len(part) == r["length"] and zlib.crc32(part.tobytes()) == r["ids_crc32"]
     ends = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):

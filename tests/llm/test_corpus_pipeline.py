@@ -37,4 +37,4 @@ def test_stages_drop_what_they_should_and_pack_the_rest(spark, tmp_path):
     assert set(kept["decontamination"]) == set(range(20)) | {25, 26}
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r["doc_id"] for r in packed} == set(kept["decontamination"])
+    assert {p["doc_id"] for r in packed for p in r["parts"]} == set(kept["decontamination"])
