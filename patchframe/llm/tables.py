@@ -14,15 +14,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the session's shared folder and read it back.
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write ``df`` below the session's shared folder, in one folder per value of the columns ``by``, and read it back.
 
     This cuts the lineage: a lost executor costs a read of the stored files, not
     a repeat of the work before them. Each call takes a new folder.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/patchframe/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(*by) if by else df.write).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
