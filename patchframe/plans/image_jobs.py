@@ -9,7 +9,7 @@ from patchframe.functions.keys import band_code, key_from_uri
 from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
-from patchframe.plans.stages import materialized, source_signature
+from patchframe.plans.stages import materialized, materialized_by_key, source_signature
 from patchframe.session import limit_batches_for_images, new_path, work_path
 from patchframe.sources.image_store import ImageStore
 from patchframe.sources.rasters import (IMAGE_COLUMNS, decode_band_rasters, quarantine_with_deliveries,
@@ -22,10 +22,10 @@ SMALL_MANIFEST = "cloud_dataset_small.csv"
 
 
 def image_rows_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every patch's stacking outcome (image or reason), materialized once per version of the band files."""
+    """Every patch's stacking outcome (image or reason), stored by patch key once per version of the band files."""
     limit_batches_for_images(spark)
-    return materialized(spark, source_dir, "image_rows", ["band_files"],
-                        lambda: stack_images_with_reasons(read_table(spark, source_dir, "band_files")))
+    return materialized_by_key(spark, source_dir, "image_rows_by_key", ["band_files"],
+                               lambda: stack_images_with_reasons(read_table(spark, source_dir, "band_files")))
 
 
 def images_of(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from patchframe.session import work_path
+from patchframe.sources.keyed_tables import read_keyed, write_keyed
 from patchframe.sources.tables import table_path
 from patchframe.sources.writers import _hadoop_path, committed, write_parquet
 
@@ -43,3 +44,14 @@ def materialized(spark: SparkSession, source_dir: str, name: str, tables: list[s
     if not committed(spark, path):
         write_parquet(build(), path)
     return spark.read.parquet(path)
+
+
+def materialized_by_key(spark: SparkSession, source_dir: str, name: str, tables: list[str],
+                        build: Callable[[], DataFrame], key: str = "image_prefix") -> DataFrame:
+    """Like ``materialized``, stored in buckets by ``key``: joins on it leave these rows where they are."""
+    path = work_path(spark, source_dir, f"stages/{name}/{source_signature(spark, source_dir, tables)}")
+    stored = read_keyed(spark, path)
+    if stored is None:
+        write_keyed(build(), path, key)
+        stored = read_keyed(spark, path)
+    return stored
