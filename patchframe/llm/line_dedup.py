@@ -86,8 +86,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                        F.col(text).alias("text"))
     chunks = stored(sentence_chunks(rows.select(F.struct("key", "id").alias("id"), "text")), "sentence-chunks")
     place = F.struct("id", "first")
-    repeated = (chunks.groupBy("hash").agg(F.min(place).alias("keeper"), F.max(place).alias("other"))
-                .filter("keeper != other").select("hash", "keeper"))
+    repeated = (chunks.groupBy("hash").agg(F.min(place).alias("keeper"), F.count("*").alias("places"))
+                .filter("places > 1").select("hash", "keeper"))
     marked = (chunks.join(repeated, "hash").groupBy(F.col("id.id").alias("id"))
               .agg(F.collect_set(F.struct("hash", "first", "count", (place == F.col("keeper")).alias("keeps")))
                    .alias("marks")))
