@@ -24,6 +24,8 @@ from patchframe.llm.tables import read_table, sized, stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+# Bytes of a token id while pieces are stored and moved: enough for vocabularies of up to 65,536 tokens.
+TOKEN_BYTES = 2
 SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
@@ -60,18 +62,19 @@ class Encoder:
 
 
 def cut_pieces(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str = "text",
-               capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
+               capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN, token_bytes: int = TOKEN_BYTES) -> DataFrame:
     """Tokenize every row, add the end token and cut what is longer than a sequence.
 
-    Returns key, piece, start, length and ids (little-endian 32-bit token ids). All
-    pieces but the first are full. Null texts are empty and consist of the end token.
+    Returns key, piece, start, length and ids (little-endian token ids of ``token_bytes``
+    bytes each). All pieces but the first are full. Null texts are empty and consist of
+    the end token.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_dir)
         for batch in batches:
             rows, tokens = [], []
             for i, content in enumerate(batch.column(1)):
-                ids = np.append(encoder.ids(content.as_py() or ""), end_token).astype("<u4")
+                ids = np.append(encoder.ids(content.as_py() or ""), end_token).astype(f"<u{token_bytes}")
                 first = len(ids) % capacity or capacity
                 for n, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start:start + capacity] if n else ids[:first]
@@ -177,8 +180,18 @@ def _evolve_islands(shards: DataFrame, capacity: int, epoch: int) -> DataFrame:
         run, "shard long, island int, owner array<int>, quality array<long>")
 
 
+def _widen(token_bytes: int):
+    """Arrow function that turns the token ids of every sequence into 32-bit numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(i.as_buffer(), f"<u{token_bytes}").astype("<u4").tobytes() for i in batch.column("ids")]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+    return run
+
+
 def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS,
-                shard_pieces: int = SHARD_PIECES, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
+                shard_pieces: int = SHARD_PIECES, islands: int = ISLANDS, epochs: int = EPOCHS,
+                token_bytes: int = TOKEN_BYTES) -> DataFrame:
     """Pack pieces (key, piece, start, length, ids) into sequences of at most ``capacity`` tokens.
 
     Returns one row per sequence: sequence_id, ids, its little-endian 32-bit token ids,
@@ -218,8 +231,9 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE
     part = F.struct("offset", key, "piece", "start", "length", "ids")
     filled = (pieces.join(sized(places), "row").groupBy("sequence_id")
               .agg(F.array_sort(F.collect_list(part)).alias("parts")))
-    return filled.select("sequence_id", F.expr("aggregate(parts, X'', (ids, p) -> concat(ids, p.ids))").alias("ids"),
-                         F.transform("parts", lambda p: p.dropFields("ids")).alias("parts"))
+    sequences = filled.select("sequence_id", F.expr("aggregate(parts, X'', (ids, p) -> concat(ids, p.ids))").alias("ids"),
+                              F.transform("parts", lambda p: p.dropFields("ids")).alias("parts"))
+    return sequences.mapInArrow(_widen(token_bytes), sequences.schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
