@@ -2,9 +2,10 @@
 
 The corpus is stored in a few shards that are scanned in a cycle. Phrases of all
 lengths are counted in the same scans: a longer phrase joins in as soon as both phrases
-it consists of, without its last and without its first word, have reached the least
-frequency, and stays until it has seen every shard once. So long phrases need no pass
-of their own, and hardly any phrase is counted that cannot be frequent.
+it consists of, without its last and without its first word, have reached the threshold,
+and stays until it has seen every shard once. So long phrases need no pass of their own,
+and hardly any phrase is counted that cannot be frequent. The threshold is one shard's
+share of the least frequency: a frequent phrase reaches it in some shard of its cycle.
 
 Which phrases have reached it is kept in a table of fixed size, addressed by phrase
 hashes. Two phrases that share places there only mean that more phrases are counted.
@@ -13,6 +14,7 @@ hashes. Two phrases that share places there only mean that more phrases are coun
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ SHARDS = 4
 PHRASES_PER_LANGUAGE = 2000
 # Places of the table of frequent phrases, one byte each.
 PLACE_BITS = 24
+COUNTS = "key long, length int, n long"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64((1 << PLACE_BITS) - 1)
@@ -117,34 +120,40 @@ def _places(frequent: DataFrame) -> np.ndarray:
     return flags
 
 
+def _known(table):
+    """Keep only rows whose key has reached the threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(reached_since(table.value, keys) > 0))
+    return run
+
+
 def count_phrases(words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Phrases (key, length, a) that occur at least ``least`` times in stored rows (shard, words)."""
     context, table, scans = words.sparkSession.sparkContext, np.zeros(1 << PLACE_BITS, np.uint8), []
+    enough = F.col("n") >= -(-least // SHARDS)
     latest = 1  # the scan from which on the most recently activated phrases are counted
     while latest > len(scans) + 1 - SHARDS:
         scan = len(scans) + 1
         shared = context.broadcast(table)
         counted = words.filter(F.col("shard") == scan % SHARDS).select("words").mapInArrow(
-            _count(shared, scan), "key long, length int, n long")
+            _count(shared, scan), COUNTS)
         scans.append(stored(counted.groupBy("key", "length").agg(F.sum("n").alias("n")), "phrase-counts"))
         shared.destroy()
-        flags = _places(_frequent(scans[-SHARDS:], least).filter(F.col("length") < LONGEST))
-        new = flags & (table == 0)
+        new = _places(scans[-1].filter(enough & (F.col("length") < LONGEST))) & (table == 0)
         if new.any():
             latest, table = scan + 1, np.where(new, scan + 1, table).astype(np.uint8)
-    return _frequent(scans, least)
-
-
-def _frequent(scans: list[DataFrame], least: int) -> DataFrame:
-    rows = scans[0]
-    for scan in scans[1:]:
-        rows = rows.unionByName(scan)
-    return rows.groupBy("key", "length").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
+    rows = reduce(DataFrame.unionByName, scans)
+    possible = context.broadcast(_places(rows.filter(enough)).astype(np.uint8))
+    return (rows.mapInArrow(_known(possible), COUNTS).groupBy("key", "length").agg(F.sum("n").alias("a"))
+            .filter(F.col("a") >= least))
 
 
 def _spell(table):
-    """Every frequent phrase once per block of texts, with its words."""
+    """Every frequent phrase once per task, with its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             salts = batch.column(1).to_numpy().astype(np.uint64)
             for first, data, offsets in text_blocks(batch.column(2)):
@@ -154,7 +163,8 @@ def _spell(table):
                 for length, at, keys, _ in walk_phrases(words, table.value):
                     hit = reached_since(table.value, keys) > 0
                     found, sample = np.unique(keys[hit], return_index=True)
-                    at = at[hit][sample]
+                    new = np.isin(found, seen, assume_unique=True, invert=True)
+                    found, at, seen = found[new], at[hit][sample[new]], np.union1d(seen, found)
                     row, word = np.searchsorted(firsts, at, "right") - 1, np.searchsorted(places, at)
                     phrases = [b" ".join(content[a:b] for a, b in zip(starts[w:w + length], ends[w:w + length]))
                                for w in word.tolist()]
