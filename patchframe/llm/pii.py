@@ -26,13 +26,14 @@ LABELERS = ["format", "gazetteer", "context", "boundary"]
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Digit runs are tried from their first digit only, so a long one costs one pass.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Looser forms: written-out addresses, and phone numbers without a country prefix.
 _LOOSE = {
-    "email": re.compile(r"[\w.+-]+ ?[\[(](?:at|AT)[\])] ?[\w-]+(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]+)+"),
+    "email": re.compile(r"(?<![\w.+-])[\w.+-]++ ?[\[(](?:at|AT)[\])] ?[\w-]+(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]+)+"),
     "phone": re.compile(r"(?<![\w+.-])\(?0?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])"),
 }
 # Words that announce personal data, in the languages of the corpus.
@@ -71,7 +72,8 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every strict match, in code points, ordered by start and then kind."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
