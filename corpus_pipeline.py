@@ -30,8 +30,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that earlier documents hold; a document with nothing left goes."""
-    cleaned = remove_repeated_chunks(docs).filter("removed_lines = 0 or text != ''")
+    """Cut passages that earlier documents hold; a document with nothing left goes.
+
+    The row number keeps the filter behind the cutting: Spark would otherwise cut every
+    text again, many times over, to decide whether its row stays.
+    """
+    cleaned = remove_repeated_chunks(docs).withColumn("number", F.monotonically_increasing_id())
+    cleaned = cleaned.filter("number >= 0 and (removed_lines = 0 or text != '')")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
