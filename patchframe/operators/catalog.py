@@ -15,6 +15,8 @@ from patchframe.sources.metadata import latest_labels, utc_time
 CATALOG_COLUMNS = ["image_prefix", "labels", "labels_sha256_hexdigest", "binarized_labels", "has_snow",
                    "has_cloud_and_shadow", "has_snow_target", "has_cloud_and_shadow_target"]
 
+UNREADABLE = "latest version is not a JSON object with a labels array of strings"
+
 
 @dataclass
 class CatalogBuild:
@@ -62,7 +64,7 @@ def build_catalog_from_latest(latest: DataFrame, flag_list_lines: DataFrame) ->
     catalog = catalog_rows(good.select("image_prefix", "labels"), flag_list_lines).select(*CATALOG_COLUMNS)
     quarantine = latest.where(F.col("labels").isNull()).select(
         "file_path", "image_prefix", "modified_at",
-        F.lit("latest version is not a JSON object with a labels array of strings").alias("reason"))
+        F.lit(UNREADABLE).alias("reason"))
     listed = (flag_lines(flag_list_lines).groupBy("list_name", "image_prefix")
               .agg(F.count("*").alias("occurrences")))
     report = (listed.join(good.select("image_prefix", F.lit(True).alias("matched")), "image_prefix", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.functions.keys import band_code, key_from_uri
+from patchframe.functions.keys import band_code, key_from_uri, parent_dir
 from patchframe.functions.seeded import u
 from patchframe.operators import stats as S
 from patchframe.plans.catalog_jobs import catalog_of
@@ -14,6 +14,7 @@ from patchframe.session import limit_batches_for_images, new_path, work_path
 from patchframe.sources.image_store import ImageStore
 from patchframe.sources.rasters import (IMAGE_COLUMNS, decode_band_rasters, quarantine_with_deliveries,
                                         stack_images_with_reasons)
+from patchframe.sources.stats_store import BandStatsStore
 from patchframe.sources.tables import read_table
 from patchframe.sources.writers import committed, write_parquet
 
@@ -189,3 +190,17 @@ def training_band_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     if not committed(spark, out):
         write_parquet(training_band_stats(images_of(spark, source_dir), manifest_keys(spark, source_dir)), out)
     return spark.read.parquet(out)
+
+
+def band_stats_by_delivery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training images' band statistics as of the end of each delivery day.
+
+    The store belongs to the folder and its manifests, so a later run reads only the files delivered since.
+    """
+    keys = manifest_keys(spark, source_dir).where(F.col("set") == "TRAIN").select("image_prefix").distinct()
+    files = read_table(spark, source_dir, "band_files")
+    training = files.join(keys, parent_dir(F.col("path")) == keys["image_prefix"], "left_semi")
+    store = BandStatsStore(spark, work_path(spark, source_dir,
+                                            f"band_stats_store/{source_signature(spark, source_dir, ['manifest_rows'])}"))
+    store.merge(training)
+    return store.history()

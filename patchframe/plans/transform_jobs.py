@@ -15,7 +15,7 @@ from patchframe.session import new_path, work_path
 from patchframe.sources import files as Fl
 from patchframe.sources.bundles import image_bundles, read_image_bundles
 from patchframe.sources.tables import read_table
-from patchframe.sources.writers import write_files, write_parquet
+from patchframe.sources.writers import publish_files, write_files, write_parquet
 
 
 def _images(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +155,8 @@ def publish_patch_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     name = F.to_json(F.struct("source_path", "content_type"))
     out = work_path(spark, source_dir, f"published_report/{version}")
     root = work_path(spark, source_dir, "published")
-    written = write_files(plan.select(F.col("destination").alias("name"), "content", name.alias("note")), root)
+    written = publish_files(plan.select(F.col("destination").alias("name"), "content", name.alias("note")), root,
+                            new_path(spark, source_dir, "published_files"))
     source = F.from_json("note", "source_path string, content_type string")
     write_parquet(written.select(source["source_path"].alias("source_path"), F.col("name").alias("destination"),
                                  source["content_type"].alias("content_type"), "bytes"), out)

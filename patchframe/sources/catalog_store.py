@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchframe.operators.catalog import CATALOG_COLUMNS, catalog_rows
+from patchframe.operators.catalog import CATALOG_COLUMNS, UNREADABLE, catalog_rows
 from patchframe.sources.commit_log import CommitLog
 from patchframe.sources.metadata import latest_labels
 
@@ -37,6 +37,15 @@ class CatalogStore:
         """The newest committed catalog (empty before the first merge)."""
         return self._stored().where("labels is not null").select(*CATALOG_COLUMNS)
 
+    def sources(self) -> DataFrame:
+        """(image_prefix, modified_at): when the file behind each catalog row was delivered."""
+        return self._stored().where("labels is not null").select(
+            "image_prefix", F.col("source_modified_at").alias("modified_at"))
+
+    def quarantine(self) -> DataFrame:
+        """Patches whose latest metadata file is unreadable as of now, with the reason."""
+        return self._stored().where("labels is null").select("image_prefix", F.lit(UNREADABLE).alias("reason"))
+
     def _stored(self) -> DataFrame:
         """Every patch ever seen with the time of its latest file; deleted ones have no labels."""
         v = self.version()

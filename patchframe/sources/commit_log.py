@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from patchframe.sources.writers import committed
+from patchframe.sources.writers import exists
 
 
 class CommitLog:
@@ -17,10 +17,12 @@ class CommitLog:
         self.root = root.rstrip("/")
 
     def entries(self) -> list[dict]:
-        out = []
-        while committed(self.spark, f"{self.root}/_log/{len(out) + 1}"):
-            out.append(json.loads(self.spark.read.text(f"{self.root}/_log/{len(out) + 1}").first()[0]))
-        return out
+        """All entries in the order of their commits, read in one go."""
+        if not exists(self.spark, f"{self.root}/_log"):
+            return []
+        rows = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/_log") \
+            .select("_metadata.file_path", "value").collect()
+        return [json.loads(r["value"]) for r in sorted(rows, key=lambda r: int(r["file_path"].split("/")[-2]))]
 
     def append(self, entry: dict) -> None:
         """Commit a batch; an entry that an earlier attempt left unfinished is replaced."""

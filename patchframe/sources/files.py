@@ -149,46 +149,64 @@ def read_image_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 ARCHIVE_SCHEMA = T.StructType([T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
-                               T.StructField("content", T.BinaryType())])
+                               T.StructField("modified_at", T.TimestampType()),
+                               T.StructField("content", T.BinaryType()), T.StructField("reason", T.StringType())])
 MEMBER_BATCH_BYTES = 32 << 20
 
 
-def _unpack(batches):
+def _archive_members(path: str):
+    """The files of one archive as rows of ARCHIVE_SCHEMA; where it cannot be read on, a last row says why."""
     import tarfile
+    import zlib
     from patchframe.sources.writers import _filesystem
+    filesystem, local = _filesystem(path)
+    archive = path.rsplit("/", 1)[-1]
+    try:
+        with filesystem.open_input_stream(local, compression=None) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
+            for info in tar:
+                if info.isfile():
+                    yield archive, info.name, round(info.mtime * 1_000_000), tar.extractfile(info).read(), None
+    except (tarfile.TarError, EOFError, zlib.error, OSError) as err:
+        yield archive, None, None, None, f"unreadable archive: {err}"
+
+
+def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
+    archives, members, times, contents, reasons = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(archives, pa.string()), pa.array(members, pa.string()), pa.array(times, pa.timestamp("us", "UTC")),
+         pa.array(contents, pa.binary()), pa.array(reasons, pa.string())], names=ARCHIVE_SCHEMA.fieldNames())
+
+
+def _unpack(batches):
     for batch in batches:
         for path in batch.column(0).to_pylist():
-            filesystem, local = _filesystem(path)
-            names, members, contents, size = [], [], [], 0
-            with filesystem.open_input_stream(local) as raw:
-                with tarfile.open(fileobj=raw, mode="r|*") as tar:
-                    for info in tar:
-                        if not info.isfile():
-                            continue
-                        data = tar.extractfile(info).read()
-                        names.append(path.rsplit("/", 1)[-1]); members.append(info.name); contents.append(data)
-                        size += len(data)
-                        if size >= MEMBER_BATCH_BYTES:
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array(names), pa.array(members), pa.array(contents, pa.binary())],
-                                names=["archive", "member", "content"])
-                            names, members, contents, size = [], [], [], 0
-            if names:
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(members), pa.array(contents, pa.binary())],
-                                                 names=["archive", "member", "content"])
+            rows, size = [], 0
+            for row in _archive_members(path):
+                rows.append(row)
+                size += len(row[3] or b"")
+                if size >= MEMBER_BATCH_BYTES:
+                    yield _to_batch(rows)
+                    rows, size = [], 0
+            if rows:
+                yield _to_batch(rows)
+
+
+def unpack_archives(listing: DataFrame) -> DataFrame:
+    """The members of the tar and tar.gz archives in ``listing`` (column ``path``), one task per archive.
+
+    Columns: archive, member, modified_at, content, reason. Each archive is
+    streamed by the task that owns it and members are emitted in batches of
+    about 32 MiB, so a large one never sits in memory whole. An archive that
+    breaks off gives the members before the break and a row with the reason.
+    """
+    return listing.select("path").repartitionByRange(max(1, listing.count()), "path").mapInArrow(_unpack, ARCHIVE_SCHEMA)
 
 
 def ingest_archives(spark: SparkSession, root: str, glob: str = "*.tar*") -> DataFrame:
-    """Unpack tar / tar.gz shards below ``root`` into (archive, member, content), one task per shard.
-
-    Only the listing is read up front (``binaryFile`` without its content
-    column); each shard is then streamed by the task that owns it and members
-    are emitted in batches of about 32 MiB, so a large shard never sits in
-    memory whole.
-    """
-    listing = _read_binary(spark, root, glob).select(F.col("path"))
-    n = max(1, listing.count())
-    return listing.repartitionByRange(n, "path").mapInArrow(_unpack, ARCHIVE_SCHEMA)
+    """Unpack tar / tar.gz shards below ``root`` into (archive, member, content); a broken one stops the job."""
+    unpacked = unpack_archives(_read_binary(spark, root, glob))
+    return unpacked.select("archive", F.coalesce("member", F.raise_error(F.concat_ws(": ", "archive", "reason"))
+                                                 .cast("string")).alias("member"), "content")
 
 
 def publish_plan(band_files: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -203,7 +221,8 @@ def publish_plan(band_files: DataFrame, metadata: DataFrame) -> DataFrame:
     meta = metadata.select(F.col("file_path").alias("source_path"), "modified_at",
                            F.encode(F.col("content"), "UTF-8").alias("content"))
     files = bands.unionByName(meta).where(~is_junk(F.col("source_path")))
-    latest = files.groupBy("source_path").agg(F.max_by("content", "modified_at").alias("content"))
+    latest = files.groupBy("source_path").agg(F.max_by("content", "modified_at").alias("content"),
+                                              F.max("modified_at").alias("modified_at"))
     name = file_name(F.col("source_path"))
     stem = F.regexp_replace(name, "\\.[^.]*$", "")
     is_band = name.endswith(".tif") & (stem.endswith("B02") | stem.endswith("B03") | stem.endswith("B04"))
@@ -212,5 +231,5 @@ def publish_plan(band_files: DataFrame, metadata: DataFrame) -> DataFrame:
         .when(is_json, F.concat(F.lit("json_metadata/"), name))
     ctype = F.when(is_band, F.lit("image/tiff")).when(is_json, F.lit("application/json"))
     return latest.select("source_path", dest.alias("destination"), ctype.alias("content_type"),
-                         F.octet_length("content").cast("bigint").alias("bytes"), "content") \
+                         F.octet_length("content").cast("bigint").alias("bytes"), "modified_at", "content") \
         .where(F.col("destination").isNotNull())

@@ -59,6 +59,12 @@ class ImageStore:
         """The image table: patches whose latest band files stack, with the batch that last changed them."""
         return self._outcomes().where("reason is null").select(*IMAGE_COLUMNS, "batch")
 
+    def sources(self) -> DataFrame:
+        """(image_prefix, modified_at): when the newest band file behind each image was delivered."""
+        files = self._latest("files", _FILES_SCHEMA).select(
+            "image_prefix", F.greatest(*[F.col(band)["modified_at"] for band in BANDS]).alias("modified_at"))
+        return files.join(self._outcomes().where("reason is null"), "image_prefix", "left_semi")
+
     def quarantine(self) -> DataFrame:
         """Patches that are incomplete or unreadable as of now, with the reason."""
         return self._outcomes().where("reason is not null").select("image_prefix", "reason", "batch")

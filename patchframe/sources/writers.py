@@ -4,11 +4,14 @@ Files are written by the executors through ``pyarrow.fs``, so the root may be
 a local folder shared by all workers or an object store URI. Each file is
 written under a temporary name unique to the task attempt and then moved onto
 its final name: a retried or repeated task leaves exactly one complete file.
+``publish_files`` goes further for folders that others read: nothing appears
+there before the whole job has written its files.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -97,3 +100,53 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     note = F.col("note") if "note" in files.columns else F.lit(None).cast("string").alias("note")
     report = files.select("name", "content", note).mapInArrow(_write_batches(root), FILE_REPORT_SCHEMA)
     return report if "note" in files.columns else report.drop("note")
+
+
+def _stage_batches(staging: str):
+    """Write files below a folder of the task attempt; ``destination`` tells where each one waits."""
+    def run(batches):
+        from pyspark import TaskContext
+        yield from _write_batches(f"{staging}/{TaskContext.get().taskAttemptId()}")(batches)
+    return run
+
+
+def _move_batches(root: str):
+    """Move staged files to their names below ``root``; one that an earlier attempt moved is in place already."""
+    def run(batches):
+        filesystem, base = _filesystem(root)
+        made_dirs = set()
+        for batch in batches:
+            cols = batch.to_pydict()
+            dests = [f"{base.rstrip('/')}/{name}" for name in cols["name"]]
+            for staged, dest in zip(cols["destination"], dests):
+                parent = dest.rsplit("/", 1)[0]
+                if parent not in made_dirs:
+                    filesystem.create_dir(parent, recursive=True)
+                    made_dirs.add(parent)
+                try:
+                    filesystem.move(staged, dest)
+                except FileNotFoundError:
+                    if not filesystem.get_file_info(dest).is_file:
+                        raise
+            yield batch.set_column(1, "destination", pa.array(dests, pa.string()))
+    return run
+
+
+def publish_files(files: DataFrame, root: str, report: str) -> DataFrame:
+    """Write each (name, content) row as the file ``root/name``, none of them before all are written.
+
+    Files wait in a folder beside ``root``. The tasks that count name theirs in
+    a table that Spark commits as a whole, and only files named there move to
+    ``root``, so a killed or repeated attempt leaves nothing in it. The report
+    of ``write_files`` is stored at ``report`` and returned.
+    """
+    spark = files.sparkSession
+    waiting = f"{root.rstrip('/')}-waiting-{uuid.uuid4().hex}"
+    note = F.col("note") if "note" in files.columns else F.lit(None).cast("string").alias("note")
+    write_parquet(files.select("name", "content", note).mapInArrow(_stage_batches(f"{waiting}/files"),
+                                                                   FILE_REPORT_SCHEMA), f"{waiting}/report")
+    staged = spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{waiting}/report")
+    write_parquet(staged.mapInArrow(_move_batches(root), FILE_REPORT_SCHEMA), report)
+    fs, jpath = _hadoop_path(spark, waiting)
+    fs.delete(jpath, True)
+    return spark.read.schema(FILE_REPORT_SCHEMA).parquet(report)
