@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchframe.operators import metrics as Mt
+from patchframe.operators.calibration import calibrate_scores, fit_calibration
 from patchframe.operators.catalog import acquisition_report
-from patchframe.plans.catalog_jobs import catalog_of
+from patchframe.operators.ground import overlapping_ground
+from patchframe.operators.sampling import split_by_u
+from patchframe.plans.catalog_jobs import CATALOG_INPUTS, CATALOG_SQL, catalog_of
 from patchframe.plans.image_jobs import images_of
-from patchframe.plans.stages import source_signature
+from patchframe.plans.stages import materialized, source_signature
 from patchframe.session import work_path
+from patchframe.sources.metadata import latest_corners
 from patchframe.sources.tables import read_table
 from patchframe.sources.writers import write_parquet
 
@@ -38,6 +43,23 @@ def model_errors_by_land_cover_job(spark: SparkSession, source_dir: str) -> Data
     return Mt.errors_by_land_cover(read_table(spark, source_dir, "model_scores"), catalog_of(spark, source_dir))
 
 
+def calibrate_model_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's test scores as true chances of cloud, learned on its validation scores."""
+    scores = read_table(spark, source_dir, "model_scores")
+    return calibrate_scores(scores.where(F.col("set") == "TEST"), fit_calibration(scores.where(F.col("set") == "VALIDATION")))
+
+
+def ground_overlap_leakage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation and test patches that show ground also seen in training patches."""
+    sets = catalog_of(spark, source_dir).select("image_prefix", split_by_u(F.col("image_prefix")).alias("set"))
+    corners = latest_corners(read_table(spark, source_dir, "patch_metadata"))
+    patches = materialized(spark, source_dir, "patch_ground", CATALOG_INPUTS, lambda: sets.join(corners, "image_prefix"))
+    held_out = patches.where("set != 'TRAIN'")
+    found = overlapping_ground(held_out, patches.where("set = 'TRAIN'"))
+    return found.join(held_out.select("image_prefix", "set"), "image_prefix").select(
+        "image_prefix", "set", "train_patches", "max_share", "closest_patch")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements over a view of the stored scores; the tests compare each job with its statement.
 
@@ -77,3 +99,25 @@ SELECT model, "set", count(*) AS n, count(*) FILTER (leaked) AS leaked, avg(corr
        avg(correct) FILTER (NOT leaked) AS accuracy_clean
 FROM marked GROUP BY model, "set"
 """
+
+GROUND_OVERLAP_SQL = CATALOG_SQL + """
+, hashed AS (
+  SELECT image_prefix, ('0x' || substr(md5('0:split:' || image_prefix), 1, 8))::BIGINT / 4294967296.0 AS u FROM catalog
+), placed AS (
+  SELECT h.image_prefix, CASE WHEN u < 0.8 THEN 'TRAIN' WHEN u < 0.9 THEN 'VALIDATION' ELSE 'TEST' END AS "set",
+         l.content ->> '$.projection' AS projection, (l.content ->> '$.coordinates.ulx')::BIGINT AS ulx,
+         (l.content ->> '$.coordinates.uly')::BIGINT AS uly, (l.content ->> '$.coordinates.lrx')::BIGINT AS lrx,
+         (l.content ->> '$.coordinates.lry')::BIGINT AS lry
+  FROM hashed h JOIN latest l USING (image_prefix)
+), squares AS (SELECT * FROM placed WHERE projection IS NOT NULL AND ulx < lrx AND lry < uly
+), pairs AS (
+  SELECT h.image_prefix, h."set", t.image_prefix AS other,
+         (least(h.lrx, t.lrx) - greatest(h.ulx, t.ulx))::DOUBLE * (least(h.uly, t.uly) - greatest(h.lry, t.lry))
+           / ((h.lrx - h.ulx)::DOUBLE * (h.uly - h.lry)) AS share
+  FROM squares h JOIN squares t ON h.projection = t.projection AND h.ulx < t.lrx AND t.ulx < h.lrx AND h.lry < t.uly AND t.lry < h.uly
+  WHERE h."set" <> 'TRAIN' AND t."set" = 'TRAIN'
+)
+SELECT image_prefix, "set", count(*) AS train_patches, max(share) AS max_share,
+       first(other ORDER BY share DESC, other) AS closest_patch
+FROM pairs GROUP BY image_prefix, "set"
+"""

@@ -78,3 +78,13 @@ def latest_labels(metadata: DataFrame) -> DataFrame:
     latest = (parsed.groupBy("image_prefix")
               .agg(F.max_by(F.struct("file_path", "modified_at", "labels"), "modified_at").alias("v")))
     return latest.select("image_prefix", "v.file_path", "v.modified_at", "v.labels")
+
+
+def latest_corners(metadata: DataFrame) -> DataFrame:
+    """Projection and corner coordinates from the latest version of each patch's metadata file, null where not given."""
+    files = metadata.where(~is_junk(F.col("file_path")))
+    place = F.when(is_object(F.col("content")), F.from_json("content", METADATA_SCHEMA))
+    parsed = files.select(parent_dir(F.col("file_path")).alias("image_prefix"), "modified_at",
+                          F.struct(place["projection"].alias("projection"), place["coordinates"].alias("at")).alias("place"))
+    latest = parsed.groupBy("image_prefix").agg(F.max_by("place", "modified_at").alias("place"))
+    return latest.select("image_prefix", "place.projection", "place.at.*")

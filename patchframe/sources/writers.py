@@ -52,6 +52,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one headed CSV file; its rows stream through one task."""
+    fs, target = _hadoop_path(df.sparkSession, path)
+    parts = f"{path}-parts-{uuid.uuid4().hex}"
+    df.repartition(1).write.option("header", "true").csv(parts)
+    part = fs.globStatus(_hadoop_path(df.sparkSession, f"{parts}/part-*")[1])[0].getPath()
+    if not fs.rename(part, target):
+        raise FileExistsError(path)
+    fs.delete(_hadoop_path(df.sparkSession, parts)[1], True)
+
+
 def _filesystem(root: str):
     """(pyarrow filesystem, path inside it) for a local path, a 'file:' URI or a store URI."""
     from pyarrow import fs as pafs

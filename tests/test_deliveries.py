@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
 import json
 import os
@@ -16,6 +17,7 @@ from patchframe.operators.stats import band_stats
 from patchframe.sources.image_store import ImageStore
 from patchframe.sources.patch_folders import follow_patch_folders, read_patch_folders
 from patchframe.sources.rasters import stack_patch_images
+from patchframe.sources.releases import ReleaseStore, release_contents
 from patchframe.sources.stats_store import BandStatsStore
 from patchframe.sources.writers import publish_files
 from patchframe.streaming.archive_intake import ArchiveIntake
@@ -137,3 +139,28 @@ def test_published_files_appear_once_all_are_written(spark, tmp_path):
     for attempt in ("one", "two"):
         assert publish_files(good, root, str(tmp_path / attempt)).count() == 20
         assert published_names(root) == sorted(f"x/{i}.txt" for i in range(20))
+
+
+def test_readers_see_whole_releases_only(spark, tmp_path, monkeypatch):
+    images = stack_patch_images(spark.createDataFrame(
+        [row(p, band, 5, tiff(v)) for p, v in (("a", 1), ("b", 65535), ("c", 3)) for band in BANDS], FILES))
+    def manifest(*keys):
+        return spark.createDataFrame([("TRAIN", f"gs://made-up/png_image_files/{k}.png", None, k) for k in keys],
+                                     "set string, gcs_uri string, label string, image_prefix string")
+    stats = band_stats(images)
+    store = ReleaseStore(spark, str(tmp_path / "releases"))
+    assert store.current() is None
+    first = store.publish(manifest("a", "b"), stats, images)
+    with monkeypatch.context() as stop:
+        stop.setattr("patchframe.sources.releases.write_csv_file", lambda *_: 1 / 0)  # ends before the tables are written
+        with pytest.raises(ZeroDivisionError):
+            store.publish(manifest("c"), stats, images)
+    assert store.current() == first
+    assert published_names(first) == ["band_stats.csv", "manifest.csv", "png_image_files/a.png", "png_image_files/b.png"]
+    second = store.publish(manifest("b", "c"), stats.where("false"), images)
+    assert store.current() == second
+    got = {r["path"]: tuple(r)[1:] for r in release_contents(spark, second).collect()}
+    digest = lambda value: hashlib.sha256(value.to_bytes(2, "little") * 12).hexdigest()
+    assert got == {"manifest.csv": (None, None, 2, None), "band_stats.csv": (None, None, 0, None),
+                   "png_image_files/b.png": ("b", "TRAIN", 1, digest(65535)),
+                   "png_image_files/c.png": ("c", "TRAIN", 1, digest(3))}

@@ -40,6 +40,7 @@ CASES = {
     "compare_models": (E.compare_models_job, E.COMPARE_MODELS_SQL),
     "choose_score_threshold": (R.choose_score_threshold_job, R.CHOOSE_SCORE_THRESHOLD_SQL),
     "held_out_leakage": (R.held_out_leakage_job, R.HELD_OUT_LEAKAGE_SQL),
+    "ground_overlap_leakage": (R.ground_overlap_leakage_job, R.GROUND_OVERLAP_SQL),
     "serving_health_stream": (E.serving_health_stream_job, E.SERVING_HEALTH_SQL),
     "audit_nulls": (E.audit_nulls_job, E.AUDIT_NULLS_SQL),
     "serving_latency_shares": (E.serving_latency_shares_job, E.SERVING_LATENCY_SHARES_SQL),

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from patchframe.functions.labels import MULTI_HOT_ORDER
 from patchframe.operators import metrics as Mt
+from patchframe.operators.calibration import calibrate_scores, fit_calibration
 from patchframe.operators.catalog import acquisition_report
+from patchframe.operators.ground import overlapping_ground
 from patchframe.sources.metadata import string_labels
 
 SCORES = "model string, set string, image_prefix string, label int, probability double"
@@ -73,3 +76,49 @@ def test_acquisitions_count_patches_with_and_without_images(spark):
 def test_labels_must_be_strings(spark, content, labels):
     rows = spark.createDataFrame([(content,)], "content string")
     assert rows.select(string_labels(rows.content)).first()[0] == labels
+
+
+def test_calibrated_scores_take_the_step_below(spark):
+    columns = "model string, image_prefix string, scored_at timestamp, label int, probability double"
+    valid = [("m", str(i), None, y, p) for i, (y, p) in enumerate([(0, 0.1), (1, 0.4), (0, 0.6), (1, 0.8)])]
+    test = [("m", "a", None, 1, 0.7), ("m", "b", None, 1, 0.05), ("m", "c", None, 0, 1.0), ("new", "d", None, 0, 0.5),
+            ("m", "e", None, None, 0.7), ("m", "f", None, 1, float("nan")), ("m", "a", None, 1, 0.7)]
+    steps = fit_calibration(spark.createDataFrame(valid + valid[:1], columns))
+    got = {r["image_prefix"]: r["calibrated"] for r in calibrate_scores(spark.createDataFrame(test, columns), steps).collect()}
+    assert got == {"a": 0.5, "b": 0.0, "c": 1.0, "d": None}
+
+
+def test_calibration_is_the_closest_rising_function(spark):
+    draw = np.random.default_rng(5)
+    scores = np.round(draw.random(400), 2)
+    labels = (draw.random(400) < scores).astype(int)
+    rows = spark.createDataFrame([("m", str(i), int(y), float(p)) for i, (y, p) in enumerate(zip(labels, scores))],
+                                 "model string, image_prefix string, label int, probability double")
+    steps = sorted((r["start"], r["chance"]) for r in fit_calibration(rows).collect())
+    values = np.unique(scores)
+    pos, n = (np.array([w[scores == v].sum() for v in values]) for w in (labels, np.ones(400)))
+    for i, value in enumerate(values):  # the highest, over all starts, of the lowest mean from there past i
+        best = max(min(pos[a:b].sum() / n[a:b].sum() for b in range(i + 1, len(values) + 1)) for a in range(i + 1))
+        assert [chance for start, chance in steps if start <= value][-1] == pytest.approx(best)
+
+
+def test_overlaps_of_small_and_large_patches_equal_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    def patches(name: str, count: int) -> list[tuple]:
+        sides = draw.choice([10, 1200, 1200, 5000, 90000], (count, 2))
+        corners = draw.integers(-20, 20, (count, 2)) * 600
+        return [(f"{name}{i}", "ab"[i % 2], int(x), int(y), int(x + w), int(y - h))
+                for i, ((x, y), (w, h)) in enumerate(zip(corners, sides))]
+    held, train = patches("h", 60), patches("t", 90)
+    train += [("t_twin", *train[4][1:]), ("t_flat", "a", 0, 0, 0, -10), ("t_null", None, 0, 0, 10, -10)]
+    columns = "image_prefix string, projection string, ulx long, uly long, lrx long, lry long"
+    expected = {}
+    for key, proj, x0, y0, x1, y1 in held:
+        shares = [(-max(0, min(x1, b[4]) - max(x0, b[2])) * max(0, min(y0, b[3]) - max(y1, b[5])) / ((x1 - x0) * (y0 - y1)), b[0])
+                  for b in train if b[1] == proj and b[2] < b[4] and b[5] < b[3]]
+        shares = sorted(s for s in shares if s[0] < 0)
+        if shares:
+            expected[key] = (len(shares), -shares[0][0], shares[0][1])
+    got = overlapping_ground(spark.createDataFrame(held, columns), spark.createDataFrame(train, columns)).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == expected and expected
+    assert overlapping_ground(spark.createDataFrame([], columns), spark.createDataFrame([], columns)).isEmpty()
