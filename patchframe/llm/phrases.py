@@ -75,8 +75,11 @@ def walk_phrases(words: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, np
         frequent = np.zeros(len(words) + 1, np.uint8)
         frequent[at] = reached_since(table, keys)
         both = (frequent[at] > 0) & (frequent[at + 1] > 0)
+        # Places shared with other phrases can be older than a part itself: a phrase is seen only once its parts are.
+        seen = np.zeros(len(words) + 1, np.uint8)
+        seen[at] = since
         at, keys = at[both], keys[both]
-        since = np.maximum(frequent[at], frequent[at + 1])
+        since = np.maximum.reduce([frequent[at], frequent[at + 1], seen[at], seen[at + 1]])
         keys = np.maximum(mix(keys * _STEP + words[at + length]), np.uint64(1))
 
 

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from patchframe.llm.phrases import find_phrases, rank_phrases, score_collocations
+from patchframe.llm.phrases import PLACE_BITS, find_phrases, rank_phrases, score_collocations, walk_phrases
 from patchframe.llm.repetitions import collapse_repetitions, summarize_repetitions
 from patchframe.llm.toxicity import IDENTITY_TERMS, draw_labelled, fit_toxicity, score_toxicity
 
@@ -101,6 +102,19 @@ def test_collocations_equal_brute_force(spark):
     assert found == collocations_by_brute_force(texts, langs, 20, 40)
 
 
+def test_phrases_are_counted_for_a_whole_cycle_also_where_they_share_places():
+    words, table = np.array([0, 11, 12, 13], np.uint64), np.zeros(1 << PLACE_BITS, np.uint8)
+
+    def reach(keys, scan: int) -> None:
+        for key in keys.tolist():
+            table[[key % len(table), (key >> PLACE_BITS) % len(table)]] = scan
+
+    reach(words[1:], 4)
+    pairs = [keys for length, _, keys, _ in walk_phrases(words, table) if length == 2][0]
+    reach(pairs, 2)  # other phrases had reached these places before the pairs were counted
+    assert [since.tolist() for _, _, _, since in walk_phrases(words, table)][:3] == [[1, 1, 1], [4, 4], [4]]
+
+
 def test_no_documents_have_no_collocations(spark):
     assert rank_phrases(score_collocations(*find_phrases(table(spark, ["x"]).limit(0)))).count() == 0
 
