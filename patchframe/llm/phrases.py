@@ -31,6 +31,10 @@ SHARDS = 4
 PHRASES_PER_LANGUAGE = 2000
 # Places of the table of frequent phrases, one byte each.
 PLACE_BITS = 24
+# Stored words that one task counts at a time.
+BLOCK_BYTES = 16 << 20
+# Shares of the texts in which the words of frequent phrases are looked up, one after the other, before all texts are.
+LOOKUP_SHARES = (64, 4)
 COUNTS = "key long, length int, n long"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -60,8 +64,11 @@ def piece_words(data: np.ndarray, offsets: np.ndarray, salts: np.ndarray) -> tup
 
 def reached_since(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The scan from which on each phrase counts as frequent, 0 if it does not."""
-    one, two = table[keys & _LOW], table[(keys >> np.uint64(PLACE_BITS)) & _LOW]
-    return np.where((one > 0) & (two > 0), np.maximum(one, two), 0)
+    since = table[(keys & _LOW).view(np.int64)]
+    hit = np.flatnonzero(since)
+    other = table[((keys[hit] >> np.uint64(PLACE_BITS)) & _LOW).view(np.int64)]
+    since[hit] = np.where(other > 0, np.maximum(since[hit], other), 0)
+    return since
 
 
 def walk_phrases(words: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -90,18 +97,33 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = len(offsets) - 1
             words, firsts, places, _, _ = piece_words(lower(data), offsets, salts[first:first + rows])
             counts = np.diff(np.searchsorted(places, firsts))
+            # Drawn, so that texts which recur at a fixed distance do not share one shard.
+            shards = np.random.default_rng(len(data)).integers(0, SHARDS, rows, np.int32)
             content = pa.Array.from_buffers(pa.binary(), rows, [
                 None, pa.py_buffer((firsts * 8).astype(np.int32)), pa.py_buffer(words)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, rows), pa.array(np.arange(rows, dtype=np.int32) % SHARDS),
+                [batch.column(0).slice(first, rows), pa.array(shards),
                  pa.array(counts), content], ["lang", "shard", "n", "words"])
 
 
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The stored words of many rows together, however few rows a batch has."""
+    block, size = [], 0
+    for batch in batches:
+        for words in batch.column(0):
+            block.append(words.as_buffer())
+            size += len(block[-1])
+            if size >= BLOCK_BYTES:
+                yield np.frombuffer(b"".join(block), np.uint64)
+                block, size = [], 0
+    if block:
+        yield np.frombuffer(b"".join(block), np.uint64)
+
+
 def _count(table, scan: int):
     """Count the phrases that are in their first cycle in scan number ``scan`` (from 1)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.frombuffer(b"".join(w.as_buffer() for w in batch.column(0)), np.uint64)
+        for words in _word_blocks(batches):
             for length, _, keys, since in walk_phrases(words, table.value):
                 found, counts = np.unique(keys[since > scan - SHARDS], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -142,7 +164,8 @@ def count_phrases(words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         shared = context.broadcast(table)
         counted = words.filter(F.col("shard") == scan % SHARDS).select("words").mapInArrow(
             _count(shared, scan), COUNTS)
-        scans.append(stored(counted.groupBy("key", "length").agg(F.sum("n").alias("n")), "phrase-counts"))
+        # A task names a phrase about once, so rows are only added up after they have met.
+        scans.append(stored(counted.repartition("key").groupBy("key", "length").agg(F.sum("n").alias("n")), "phrase-counts"))
         shared.destroy()
         new = _places(scans[-1].filter(enough & (F.col("length") < LONGEST))) & (table == 0)
         if new.any():
@@ -153,8 +176,8 @@ def count_phrases(words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             .filter(F.col("a") >= least))
 
 
-def _spell(table):
-    """Every frequent phrase once per task, with its words."""
+def _spell(table, wanted):
+    """Every phrase of the table ``wanted`` once per task, with its words; ``table`` has all frequent phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
@@ -164,7 +187,7 @@ def _spell(table):
                 words, firsts, places, starts, ends = piece_words(data, offsets, salts[first:first + rows])
                 content = data.tobytes()
                 for length, at, keys, _ in walk_phrases(words, table.value):
-                    hit = reached_since(table.value, keys) > 0
+                    hit = reached_since(wanted.value, keys) > 0
                     found, sample = np.unique(keys[hit], return_index=True)
                     new = np.isin(found, seen, assume_unique=True, invert=True)
                     found, at, seen = found[new], at[hit][sample[new]], np.union1d(seen, found)
@@ -177,6 +200,27 @@ def _spell(table):
     return run
 
 
+def spell_phrases(frequent: DataFrame, texts: DataFrame, shares: tuple[int, ...] = LOOKUP_SHARES) -> DataFrame:
+    """The stored phrases ``frequent`` (key, length, a) with their language and words, from texts (lang, salt, text).
+
+    Nearly every phrase turns up in a small share of the texts, and then no other task
+    has to name it again. Those still missing are looked up in a larger share and at
+    last in all texts.
+    """
+    context = texts.sparkSession.sparkContext
+    table, missing, found = context.broadcast(_places(frequent).astype(np.uint8)), frequent, []
+    for share in (*shares, 1):
+        wanted = context.broadcast(_places(missing).astype(np.uint8))
+        some = texts.filter(F.rand(share) < 1 / share) if share > 1 else texts
+        spelled = some.select("lang", "salt", "text").mapInArrow(_spell(table, wanted), "key long, lang string, phrase string")
+        spelled = spelled.groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("p"))
+        found.append(stored(missing.join(spelled, "key").select("key", "p.lang", "p.phrase", "length", "a"), "spelled-phrases"))
+        missing = missing.join(found[-1], "key", "left_anti")
+        if missing.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found).drop("key")
+
+
 def find_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to five words with at least ``least`` occurrences, and the number of words per language.
 
@@ -189,11 +233,7 @@ def find_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least:
     texts = texts.select("lang", F.xxhash64("lang").alias("salt"), "text")
     words = stored(texts.mapInArrow(_tokenize, "lang string, shard int, n long, words binary"), "phrase-words", "shard")
     frequent = stored(count_phrases(words, least), "frequent-phrases")
-    table = docs.sparkSession.sparkContext.broadcast(_places(frequent).astype(np.uint8))
-    spelled = texts.mapInArrow(_spell(table), "key long, lang string, phrase string")
-    phrases = (frequent.join(spelled.groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("p")), "key")
-               .select("p.lang", "p.phrase", "length", "a"))
-    return stored(phrases, "phrases"), stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
+    return spell_phrases(frequent, texts), stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
 
 
 def score_collocations(phrases: DataFrame, sizes: DataFrame) -> DataFrame:

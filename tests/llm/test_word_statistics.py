@@ -115,6 +115,17 @@ def test_phrases_are_counted_for_a_whole_cycle_also_where_they_share_places():
     assert [since.tolist() for _, _, _, since in walk_phrases(words, table)][:3] == [[1, 1, 1], [4, 4], [4]]
 
 
+def test_few_tasks_name_a_phrase_and_none_is_missed(spark, monkeypatch):
+    from patchframe.llm import phrases as module
+    looked_up, spell = [], module._spell
+    monkeypatch.setattr(module, "_spell", lambda table, wanted: looked_up.append(int(wanted.value.sum())) or spell(table, wanted))
+    texts = table(spark, ["new york city"] * 2000 + ["old town hall " * 30]).repartition(8)
+    found, _ = find_phrases(texts, least=20)
+    assert {r["phrase"] for r in found.collect() if r["length"] == 3} == {"new york city", "old town hall", "town hall old", "hall old town"}
+    assert found.count() == found.distinct().count()
+    assert looked_up[-1] < looked_up[0]  # later rounds look for the missing phrases only
+
+
 def test_no_documents_have_no_collocations(spark):
     assert rank_phrases(score_collocations(*find_phrases(table(spark, ["x"]).limit(0)))).count() == 0
 
