@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from patchframe.functions.keys import BANDS, file_name
 from patchframe.operators.images import _rows, list_column
+from patchframe.session import few_images
 from patchframe.sources import codecs
 from patchframe.sources.rasters import IMAGE_COLUMNS
 
@@ -35,7 +36,7 @@ ENCODED_SCHEMA = T.StructType(
 
 def _encode_files(encoder, suffix: str):
     def run(batches):
-        for batch in batches:
+        for batch in few_images(batches):
             keys = batch.column(batch.schema.get_field_index("image_prefix")).to_pylist()
             hs = batch.column(batch.schema.get_field_index("height")).to_pylist()
             ws = batch.column(batch.schema.get_field_index("width")).to_pylist()
@@ -63,7 +64,7 @@ def png16_files(images: DataFrame) -> DataFrame:
 
 def _decode_files(decoder, suffix: str):
     def run(batches):
-        for batch in batches:
+        for batch in few_images(batches):
             paths = batch.column(batch.schema.get_field_index("path")).to_pylist()
             contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
             keys, hs, ws, bands, px, reasons = [], [], [], [], [], []
@@ -102,7 +103,7 @@ def read_png16_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _encode_bands(batches):
-    for batch in batches:
+    for batch in few_images(batches):
         keys = batch.column(batch.schema.get_field_index("image_prefix")).to_pylist()
         hs = batch.column(batch.schema.get_field_index("height")).to_pylist()
         ws = batch.column(batch.schema.get_field_index("width")).to_pylist()
@@ -123,7 +124,7 @@ def encode_image_table(images: DataFrame) -> DataFrame:
 
 
 def _decode_bands(batches):
-    for batch in batches:
+    for batch in few_images(batches):
         cols = batch.to_pydict()
         px = []
         for i in range(batch.num_rows):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patchframe.functions.keys import BANDS
 from patchframe.functions.times import utc_day
 from patchframe.operators.stats import EXACT, moments
-from patchframe.session import limit_batches_for_images
+from patchframe.session import few_images, limit_batches_for_images
 from patchframe.sources.commit_log import CommitLog
 from patchframe.sources.rasters import _stack_one, band_file_rows
 from patchframe.sources.writers import write_parquet
@@ -29,7 +29,7 @@ _STATES = "image_prefix string, day date, band string, n bigint, s bigint, ss bi
 
 def _state_moments(batches):
     """Pixel count, sum, sum of squares, minimum and maximum per band of each row's image; count 0 without one."""
-    for batch in batches:
+    for batch in few_images(batches):
         cols, rows = batch.to_pydict(), []
         for key, day, *blobs in zip(cols["image_prefix"], cols["day"], *[cols[band] for band in BANDS]):
             _, _, pixels, reason = _stack_one(blobs)

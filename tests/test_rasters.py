@@ -3,9 +3,14 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
+from patchframe.functions.keys import BANDS
+from patchframe.session import IMAGES_AT_ONCE
 from patchframe.sources.codecs import encode_tiff_u16
-from patchframe.sources.rasters import decode_band_rasters, quarantine_with_deliveries, stack_images_with_reasons
+from patchframe.sources.files import _decode_bands, _encode_bands
+from patchframe.sources.rasters import (_stack_batches, decode_band_rasters, quarantine_with_deliveries,
+                                        stack_images_with_reasons)
 
 SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 
@@ -63,3 +68,19 @@ def test_quarantine_lists_reason_and_delivered_bands(spark):
     got = quarantine_with_deliveries(stack_images_with_reasons(files), files).collect()
     assert [(r["image_prefix"], r["reason"], r["bands_present"], r["files"]) for r in got] == \
         [("gap", "missing band B03", ["B02", "B04"], 3)]
+
+
+def test_images_are_converted_a_few_at_a_time():
+    blobs = [bytes(_file("p", band, _band(i), None)[3]) for i, band in enumerate(BANDS)]
+    patches = pa.RecordBatch.from_arrays(
+        [pa.array([f"p{i}" for i in range(40)]), *[pa.array([blob] * 40, pa.binary()) for blob in blobs]],
+        names=["image_prefix", *BANDS])
+    batches = list(_stack_batches([patches]))
+    images = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    stored = list(_encode_bands([images]))
+    back = list(_decode_bands(stored))
+    for found in (batches, stored, back):
+        assert max(batch.num_rows for batch in found) <= IMAGES_AT_ONCE
+    pixels = np.stack([_band(i) for i in range(3)], axis=1).reshape(-1).tolist()
+    assert [row for batch in back for row in batch.to_pylist()] == [
+        {"image_prefix": f"p{i}", "height": 4, "width": 5, "bands": BANDS, "pixels": pixels} for i in range(40)]
