@@ -164,3 +164,20 @@ def test_readers_see_whole_releases_only(spark, tmp_path, monkeypatch):
     assert got == {"manifest.csv": (None, None, 2, None), "band_stats.csv": (None, None, 0, None),
                    "png_image_files/b.png": ("b", "TRAIN", 1, digest(65535)),
                    "png_image_files/c.png": ("c", "TRAIN", 1, digest(3))}
+
+
+def test_many_patch_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for number in range(150):
+        (tmp_path / f"p{number}").mkdir()
+        (tmp_path / f"p{number}" / f"p{number}_labels_metadata.json").write_text('{"labels": ["Pastures"]}')
+    context = spark.sparkContext
+    context.setJobGroup("patch-folders", "list patch folders")
+    try:
+        rows = read_patch_folders(spark, str(tmp_path))
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("patch-folders")
+                  for stage in tracker.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert rows.where("files = 1 and labels[0] = 'Pastures'").count() == 150
