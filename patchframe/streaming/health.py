@@ -27,6 +27,11 @@ def hourly_health(log: DataFrame) -> DataFrame:
                     "mean_request_time", "max_request_time"))
 
 
+def write_hours(hours: DataFrame, path: str) -> None:
+    """Write the small hourly table as one file. It is gathered only after each partition is summed up by its own task."""
+    hours.repartition(1).write.mode("overwrite").parquet(path)
+
+
 def run_health_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Count every log file under ``source`` that the checkpoint has not seen; return the hourly table.
 
@@ -35,11 +40,9 @@ def run_health_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
     micro-batch writes all hours (a small table) as the next ``version`` of the
     sink. A batch repeated after a stop overwrites its own version.
     """
-    def write_version(hours: DataFrame, batch: int) -> None:
-        hours.coalesce(1).write.mode("overwrite").parquet(f"{sink}/version={batch}")
-
     query = (hourly_health(stream_table(spark, source, LOG_SCHEMA)).writeStream.outputMode("complete")
-             .foreachBatch(write_version).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+             .foreachBatch(lambda hours, batch: write_hours(hours, f"{sink}/version={batch}"))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if not exists(spark, sink):
         return spark.createDataFrame([], HEALTH_SCHEMA)

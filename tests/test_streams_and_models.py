@@ -6,12 +6,13 @@ import datetime as dt
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from patchframe.operators.supplied_model import score_with_model
 from patchframe.plans.model_jobs import trained_bundle
 from patchframe.sources.bundles import image_bundles, read_image_bundles
 from patchframe.sources.writers import write_files
-from patchframe.streaming.health import run_health_stream
+from patchframe.streaming.health import run_health_stream, write_hours
 from patchframe.streaming.scoring import run_scoring_stream
 
 IMAGES = "image_prefix string, height int, width int, pixels array<int>"
@@ -72,3 +73,10 @@ def test_a_supplied_model_sees_whole_images_of_one_size(spark):
         return batch[..., 0].mean(axis=(1, 2)) / 4 + offset
     got = score_with_model(images, "0.25", float, predict).orderBy("image_prefix").collect()
     assert [tuple(r) for r in got] == [("a", 0.75, 1), ("b", 0.0, 0), ("gap", None, None)]
+
+
+def test_hours_are_summed_up_by_a_task_each(spark, tmp_path):
+    parts = spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("part"))
+    write_hours(parts, str(tmp_path / "hours"))
+    assert {r["part"] for r in spark.read.parquet(str(tmp_path / "hours")).collect()} == {0, 1, 2, 3}
+    assert len(list((tmp_path / "hours").glob("part-*"))) == 1
