@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patchframe.operators import models as Md
 from patchframe.operators.linear_models import fit_logistic_models
 from patchframe.operators.supplied_model import features_from_model
 from patchframe.plans.image_jobs import images_of
 from patchframe.plans.manifest_jobs import manifest_of
+from patchframe.plans.model_jobs import fit_partitions
 from patchframe.plans.transfer_jobs import train_on_frozen_features
 from patchframe.sources.keyed_tables import read_keyed, write_keyed
 
@@ -54,6 +56,21 @@ def test_all_optimizers_and_accelerated_steps_learn(points):
     assert (((x @ joint.weights.T + joint.intercepts) > 0) == y).mean() > 0.95
 
 
+def test_fits_of_large_sets_have_no_more_partitions_than_the_cluster_serves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [fit_partitions(spark, rows) for rows in (0, 64, 65, 10**7)] == [1, 1, 2, 2 * cores]
+
+
+def test_packed_images_unpack_to_the_standardized_features(spark):
+    rows = [("a", 1, 2, [0, 1, 2, 65535, 40000, 2], 1), ("b", 1, 2, [9, 8, 2, 7, 6, 2], 0)]
+    images = spark.createDataFrame(rows, "image_prefix string, height int, width int, pixels array<int>, label int")
+    means, stds = [4.0, 5.0, 2.0], [3.0, 7.0, 0.0]
+    packed = Md.packed_images(images, keep=["label"]).orderBy("label").toArrow()
+    assert {len(value.as_py()) for value in packed["features"]} == {12}
+    expected = Md.feature_arrays(images, means, stds, keep=["label"]).orderBy("label").toArrow()["features"].to_pylist()
+    assert Md.unpack_standardized(means, stds)(packed["features"].combine_chunks()).tolist() == expected
+
+
 def test_joins_leave_stored_images_in_place(spark, sf001):
     manifest, images = manifest_of(spark, sf001), images_of(spark, sf001)
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
