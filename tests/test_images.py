@@ -1,9 +1,12 @@
 """Image transforms against their definitions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from patchframe.operators import images as Im
+from patchframe.session import limit_batches_for_images
 
 
 def _one(spark, px, h, w):
@@ -89,3 +92,12 @@ def test_all_variants_of_an_image_take_one_pass(spark):
     stretched = Im.sigma_stretch(df, [10.0] * 3, [4.0] * 3, (0.5, 24), (0.0, 255))
     assert {(r["k"], r["scale"]): r["pixels"][11] for r in stretched.collect()} == {(0.5, 24): 22, (0.0, 255): 255}
     assert stretched._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_python_gets_few_large_images_at_a_time(spark):
+    limit_batches_for_images(spark)
+    pixels = F.array_repeat(F.col("id").cast("int"), 120 * 120 * 3).alias("pixels")
+    sizes = spark.range(0, 100, 1, 1).select(pixels).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], ["rows", "bytes"])
+                         for b in batches), "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in sizes) == 100 and max(r["bytes"] for r in sizes) < 5 << 20
