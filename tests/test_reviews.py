@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from patchframe.operators import metrics as Mt
 from patchframe.operators.calibration import calibrate_scores, fit_calibration
 from patchframe.operators.catalog import acquisition_report
 from patchframe.operators.ground import overlapping_ground
-from patchframe.sources.metadata import string_labels
+from patchframe.sources.metadata import latest_corners, string_labels
 
 SCORES = "model string, set string, image_prefix string, label int, probability double"
 CATALOG = "image_prefix string, has_snow int, has_cloud_and_shadow int, binarized_labels array<int>"
@@ -122,3 +123,14 @@ def test_overlaps_of_small_and_large_patches_equal_all_pairs(spark):
     got = overlapping_ground(spark.createDataFrame(held, columns), spark.createDataFrame(train, columns)).collect()
     assert {r[0]: tuple(r)[1:] for r in got} == expected and expected
     assert overlapping_ground(spark.createDataFrame([], columns), spark.createDataFrame([], columns)).isEmpty()
+
+
+def test_projections_are_compared_by_a_short_digest(spark):
+    """Made-up metadata: two patches share a long projection text, one has another, one has none."""
+    texts = {"a": "zone 32 " * 100, "b": "zone 32 " * 100, "c": "zone 33 " * 100, "d": None}
+    at = {"ulx": 0, "uly": 10, "lrx": 10, "lry": 0}
+    rows = [(f"archive/{k}/{k}_labels_metadata.json", json.dumps({"labels": [], "projection": v, "coordinates": at}), dt.datetime(2026, 1, 1))
+            for k, v in texts.items()]
+    files = spark.createDataFrame(rows, "file_path string, content string, modified_at timestamp")
+    found = {r["image_prefix"]: r["projection"] for r in latest_corners(files).collect()}
+    assert found["a"] == found["b"] != found["c"] and found["d"] is None and len(found["a"]) == 32
