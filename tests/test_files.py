@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patchframe.sources import files as Fl
 from patchframe.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from patchframe.sources.writers import write_files
+from patchframe.sources.writers import publish_files, write_files
 from patchframe.plans.catalog_jobs import catalog_of
 from patchframe.plans.image_jobs import images_of
 
@@ -89,3 +89,13 @@ def test_publish_plan_destinations(spark):
     assert set(plan) == {"r/k/k_B02.tif", "r/k/k_labels_metadata.json"}
     assert plan["r/k/k_B02.tif"]["destination"] == "tiff/k/k_B02.tif" and plan["r/k/k_B02.tif"]["bytes"] == 2
     assert plan["r/k/k_labels_metadata.json"]["content_type"] == "application/json"
+
+
+def test_files_are_written_a_few_megabytes_at_a_time(spark, tmp_path):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    files = spark.createDataFrame([("a.txt", b"made up")], "name string, content binary")
+    for write in (lambda: write_files(files, str(tmp_path / "written")).count(),
+                  lambda: publish_files(files, str(tmp_path / "published"), str(tmp_path / "report")).count()):
+        spark.conf.unset(key)
+        assert write() == 1
+        assert int(spark.conf.get(key)) <= 4 << 20
