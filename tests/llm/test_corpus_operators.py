@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patchframe.llm.decontamination import find_benchmark_items
@@ -17,7 +19,7 @@ from patchframe.llm.language_id import identify_languages
 from patchframe.llm.line_dedup import remove_repeated_chunks
 from patchframe.llm.packing import cut_pieces, pack_pieces, sequence_parts
 from patchframe.llm.pii import certain_spans, find_personal_data
-from patchframe.llm.repeated_spans import remove_repeated_spans
+from patchframe.llm.repeated_spans import cut_windows, remove_repeated_spans
 from patchframe.llm.sharding import edit_slot_map, shard_records
 from patchframe.llm.topk_search import search_top_k
 from patchframe.llm.url_filter import filter_urls
@@ -96,6 +98,20 @@ def test_repeated_spans_match_brute_force(docs, none):
     assert remove_repeated_spans(none).collect() == []
 
 
+def test_window_runs_take_little_memory_whatever_the_batch():
+    texts = [random.Random(i).randbytes(4000) for i in range(1500)]
+    ids = pa.array([{"a": i, "b": i} for i in range(len(texts))])
+    batch = pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], ["id", "text"])
+    tracemalloc.start()
+    try:
+        found = {row["a"] for runs in cut_windows([batch]) for row in runs.column("id").to_pylist()}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(texts)
+    assert peak < 100 << 20
+
+
 def test_strict_personal_data_rules():
     text = "mail a.b@x.org, c@@d.example.com 1.2.3.4, 999.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999"
     assert [text[s:e] for _, s, e in certain_spans(text)] == [
